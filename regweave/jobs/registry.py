@@ -7,8 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regweave.jobs import _sql
 from regweave.jobs._inputs import DEFAULT_RUN_DATE, registry_spec
-from regweave.jobs.sources import core_registry_rows, germ_cell_rows, osteosarcoma_rows, rhabdomyosarcoma_rows
+from regweave.jobs.sources import (CORE_REGISTRY_ROWS_SQL, GERM_CELL_ROWS_SQL, OSTEOSARCOMA_ROWS_SQL,
+                                   RHABDOMYOSARCOMA_ROWS_SQL, core_registry_rows, germ_cell_rows,
+                                   osteosarcoma_rows, rhabdomyosarcoma_rows)
 from regweave.operators.clusters import connected_components
 from regweave.operators.identity import last_id
 from regweave.operators.quality import approx_profile, check_not_null, check_one_to_many, check_one_to_one
@@ -127,3 +130,119 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     per_cluster = ids.groupBy("component").agg(F.min("system_patient_id").alias("cluster_id"),
                                                 F.count(F.lit(1)).alias("n_ids"))
     return ids.join(per_cluster, "component").select("system_patient_id", "cluster_id", "n_ids")
+
+
+# Reference SQL (DuckDB) for the registry jobs, composed from the source jobs' reference SQL.
+def _later_select(name: str, rank: int, available: set[str]) -> str:
+    return (f"SELECT {rank} AS src, {_sql.conform_select(available, {'source_record_id': 'patient_record_id'})} "
+            f"FROM {name}")
+
+
+_FLAT_COLS = {"source_record_id", "source_project_patient_id", "sex", "race", "ethnicity", "age_diagnosis",
+              "age_last_followup", "age_first_event", "first_event_type", "last_vital_status",
+              "metastasis_diagnosis", "source_project", "dx_vocab", "dx_group", "dx_code", "dx_name", "pathimg",
+              "n_pathimg", "data_version"}
+_COHORT_COLS = _FLAT_COLS
+_FOLLOWUP_COLS = {"source_record_id", "source_project_patient_id", "sex", "race", "ethnicity", "age_last_followup",
+                  "last_vital_status", "age_diagnosis", "dx_group", "metastasis_diagnosis", "pathimg", "n_pathimg",
+                  "source_project", "data_version"}
+_REG_COLS = [c for c, _ in _sql.REGISTRY_COLUMNS]
+_STRIPPED = ", ".join(f"{_sql.strip(c)} AS {c}" if t == "VARCHAR" else c for c, t in _sql.REGISTRY_COLUMNS)
+
+MERGED_REGISTRY_SQL = f"""
+WITH core AS ({CORE_REGISTRY_ROWS_SQL}),
+flat AS ({OSTEOSARCOMA_ROWS_SQL}),
+cohorts AS ({RHABDOMYOSARCOMA_ROWS_SQL}),
+followups AS ({GERM_CELL_ROWS_SQL}),
+later AS ({_later_select('flat', 1, _FLAT_COLS)} UNION ALL {_later_select('cohorts', 2, _COHORT_COLS)}
+          UNION ALL {_later_select('followups', 3, _FOLLOWUP_COLS)}),
+m AS (SELECT coalesce(max(CAST(substr(system_patient_id, 6) AS BIGINT)), 0) AS m FROM core
+      WHERE regexp_full_match(system_patient_id, 'REG_P[0-9]+')),
+k AS (SELECT src, source_project_patient_id,
+             dense_rank() OVER (ORDER BY src, source_project_patient_id NULLS FIRST) AS r
+      FROM (SELECT DISTINCT src, source_project_patient_id FROM later)),
+numbered AS (SELECT {_sql.reg_id('m.m + k.r')} AS system_patient_id, later.* EXCLUDE (src, system_patient_id)
+             FROM later JOIN k ON later.src = k.src
+                  AND later.source_project_patient_id IS NOT DISTINCT FROM k.source_project_patient_id
+             CROSS JOIN m),
+everything AS (SELECT {', '.join(_REG_COLS)} FROM core UNION ALL SELECT {', '.join(_REG_COLS)} FROM numbered)
+SELECT DISTINCT {_STRIPPED} FROM everything
+"""
+
+_CODED = ["sex", "race", "ethnicity", "last_vital_status", "first_event_type", "dx_vocab", "dx_group", "dx_code",
+          "dx_name", "metastasis_diagnosis", "pathimg", "source_project"]
+
+REGISTRY_CHECKS_SQL = f"""
+WITH reg AS ({MERGED_REGISTRY_SQL}),
+allowed AS (SELECT system_variable_name AS c, unnest(allowed_values) AS v FROM data_dictionary
+            WHERE table_name = 'reg_patient' AND allowed_values IS NOT NULL),
+vals AS ({' UNION ALL '.join(f"SELECT '{c}' AS c, {c} AS v FROM reg" for c in _CODED)}),
+findings AS (SELECT DISTINCT c, v FROM vals WHERE v IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM allowed a WHERE a.c = vals.c AND a.v = vals.v)),
+declared AS (SELECT system_variable_name AS name FROM data_dictionary WHERE table_name = 'reg_patient'),
+cols AS (SELECT unnest([{', '.join(f"'{c}'" for c in _REG_COLS)}]) AS name)
+SELECT 'dictionary' AS "check", 'reg_patient' AS subject,
+       (SELECT count(*) FROM cols WHERE name NOT IN (SELECT name FROM declared)) AS n_violations
+UNION ALL SELECT 'codebook', 'reg_patient', (SELECT count(*) FROM findings)
+UNION ALL SELECT 'one_to_many', 'system_patient_id/source_project_patient_id',
+  (SELECT count(*) FROM (SELECT source_project_patient_id FROM (SELECT DISTINCT system_patient_id,
+   source_project_patient_id FROM reg) GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'one_to_many', 'system_patient_id/patient_record_id',
+  (SELECT count(*) FROM (SELECT patient_record_id FROM (SELECT DISTINCT system_patient_id,
+   patient_record_id FROM reg) GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'temporal', 'age_last_followup<age_diagnosis',
+  (SELECT count(*) FROM reg WHERE age_last_followup < age_diagnosis)
+UNION ALL SELECT 'temporal', 'age_last_followup<age_first_event',
+  (SELECT count(*) FROM reg WHERE age_last_followup < age_first_event)
+UNION ALL SELECT 'temporal', 'age_last_followup<age_first_visit',
+  (SELECT count(*) FROM reg WHERE age_last_followup < age_first_visit)
+"""
+
+REGISTRY_CHECKS_SQL = f"SELECT \"check\", subject, n_violations, n_violations = 0 AS passed FROM ({REGISTRY_CHECKS_SQL})"
+
+SOURCE_SUMMARY_SQL = f"""
+SELECT source_project, count(*) AS n_rows, count(DISTINCT system_patient_id) AS n_patients,
+  count(DISTINCT patient_record_id) AS n_records, count(*) FILTER (WHERE pathimg = 'Yes') AS n_rows_with_images,
+  count(*) FILTER (WHERE last_vital_status = 'Dead') AS n_rows_dead
+FROM ({MERGED_REGISTRY_SQL}) GROUP BY source_project
+"""
+
+KEY_TO_ID_LINKS_SQL = f"""
+SELECT source_project_patient_id, count(*) AS n_ids
+FROM (SELECT DISTINCT system_patient_id, source_project_patient_id FROM ({MERGED_REGISTRY_SQL}))
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+ID_RECORD_LINKS_SQL = f"""
+WITH p AS (SELECT DISTINCT system_patient_id, patient_record_id FROM ({MERGED_REGISTRY_SQL}))
+SELECT 'system_patient_id' AS side, system_patient_id AS value, count(*) AS n_linked FROM p GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'patient_record_id', patient_record_id, count(*) FROM p GROUP BY 2 HAVING count(*) > 1
+"""
+
+CONTINUED_SOURCE_IDS_SQL = f"""
+WITH core AS ({CORE_REGISTRY_ROWS_SQL}),
+later AS (SELECT 1 AS src, source_project, source_project_patient_id FROM ({OSTEOSARCOMA_ROWS_SQL})
+          UNION ALL SELECT 2, source_project, source_project_patient_id FROM ({RHABDOMYOSARCOMA_ROWS_SQL})
+          UNION ALL SELECT 3, source_project, source_project_patient_id FROM ({GERM_CELL_ROWS_SQL})),
+m AS (SELECT coalesce(max(CAST(substr(system_patient_id, 6) AS BIGINT)), 0) AS m FROM core),
+k AS (SELECT DISTINCT src, source_project, source_project_patient_id FROM later)
+SELECT source_project, source_project_patient_id,
+  {_sql.reg_id('m.m + dense_rank() OVER (ORDER BY src, source_project_patient_id NULLS FIRST)')} AS system_patient_id
+FROM k CROSS JOIN m
+"""
+
+CORE_LAST_ID_SQL = f"""
+SELECT max(CAST(substr(system_patient_id, 6) AS BIGINT)) AS last_number, count(*) AS n_ids
+FROM ({CORE_REGISTRY_ROWS_SQL}) WHERE regexp_full_match(system_patient_id, 'REG_P[0-9]+')
+"""
+
+CORE_NOT_NULL_SQL = f"""
+WITH c AS ({CORE_REGISTRY_ROWS_SQL})
+SELECT column_name, n_null, n_null = 0 AS passed FROM (
+  SELECT 'system_patient_id' AS column_name, count(*) FILTER (WHERE system_patient_id IS NULL) AS n_null FROM c
+  UNION ALL SELECT 'patient_record_id', count(*) FILTER (WHERE patient_record_id IS NULL) FROM c
+  UNION ALL SELECT 'source_project_patient_id', count(*) FILTER (WHERE source_project_patient_id IS NULL) FROM c
+  UNION ALL SELECT 'source_project', count(*) FILTER (WHERE source_project IS NULL) FROM c
+  UNION ALL SELECT 'upi', count(*) FILTER (WHERE upi IS NULL) FROM c)
+"""
