@@ -58,7 +58,7 @@ def germ_cell_sex(spark: SparkSession, root: str) -> DataFrame:
     """Gender codes replaced through the crosswalk lookup; codes it lacks become null."""
     people = table(spark, root, "gct_patient").select("PatientID", "Gender")
     return lookup_replace(people, "Gender", gender_lookup(table(spark, root, "value_crosswalk")),
-                          "source_var_value", "destination_var_value", "line_no", out_col="sex")
+                          "source_var_value", "destination_var_value", "line_no", out_col="sex", small=True)
 
 
 GERM_CELL_SEX_SQL = """

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from regweave.jobs import _sql
 from regweave.jobs._inputs import DEFAULT_RUN_DATE, registry_spec
@@ -40,8 +41,8 @@ def merged_registry(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_
 
 
 def _stored_registry(spark: SparkSession, root: str) -> DataFrame:
-    """The merged registry, checkpointed so several checks read it without recomputing it."""
-    return merged_registry(spark, root).checkpoint(eager=True)
+    """The merged registry, persisted so several checks read it without recomputing it."""
+    return merged_registry(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def registry_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -246,3 +247,41 @@ SELECT column_name, n_null, n_null = 0 AS passed FROM (
   UNION ALL SELECT 'source_project', count(*) FILTER (WHERE source_project IS NULL) FROM c
   UNION ALL SELECT 'upi', count(*) FILTER (WHERE upi IS NULL) FROM c)
 """
+
+
+SPECIMEN_TABLE = "reg_specimen"
+
+
+def specimen_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Core specimens conformed to the dictionary's specimen table: its columns, order and types."""
+    from regweave.jobs._inputs import table
+    from regweave.operators.columns import conform
+    from regweave.operators.dictionary import table_spec
+    spec = table_spec(table(spark, root, "data_dictionary"), SPECIMEN_TABLE)
+    return conform(table(spark, root, "core_biospecimen"), spec)
+
+
+def specimen_codebook_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Specimen codes (type, image availability) that the specimen table's codebook does not allow."""
+    from regweave.jobs._inputs import table
+    from regweave.operators.dictionary import table_spec
+    from regweave.operators.quality import check_codebook
+    spec = table_spec(table(spark, root, "data_dictionary"), SPECIMEN_TABLE)
+    return check_codebook(specimen_registry(spark, root), spec)
+
+
+SPECIMEN_REGISTRY_SQL = """
+SELECT CAST(specimen_id AS VARCHAR) AS specimen_id, CAST(patient_record_id AS VARCHAR) AS patient_record_id,
+  CAST(specimen_type AS VARCHAR) AS specimen_type, CAST(availability_pathimg AS VARCHAR) AS availability_pathimg,
+  collected_at FROM core_biospecimen
+"""
+
+SPECIMEN_CODEBOOK_FINDINGS_SQL = """
+WITH a AS (SELECT system_variable_name AS c, unnest(allowed_values) AS v FROM data_dictionary
+           WHERE table_name = 'reg_specimen' AND allowed_values IS NOT NULL),
+v AS (SELECT 'specimen_type' AS c, specimen_type AS v FROM core_biospecimen
+      UNION ALL SELECT 'availability_pathimg', availability_pathimg FROM core_biospecimen)
+SELECT c AS column_name, v AS value, count(*) AS n FROM v
+WHERE v IS NOT NULL AND NOT EXISTS (SELECT 1 FROM a WHERE a.c = v.c AND a.v = v.v)
+GROUP BY 1, 2
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from regweave.session import checkpoint_root
 
@@ -33,6 +34,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(to_min).filter(F.col("u") != F.col("v")).distinct()
 
 
+def _materialise(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Persist, then checkpoint from the persisted blocks; release the previous round."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    if previous is not None:
+        previous.unpersist()
+    return out
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node of an undirected edge list ``(u, v)`` with the least node of its component.
 
@@ -40,17 +51,18 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     ``(node, component)`` for every node that appears in an edge.
     """
     checkpoint_root(edges.sparkSession)
-    current = (edges.filter(F.col("u").isNotNull() & F.col("v").isNotNull())
-               .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-               .filter(F.col("u") != F.col("v")).distinct().checkpoint(eager=True))
+    current = _materialise(edges.filter(F.col("u").isNotNull() & F.col("v").isNotNull())
+                           .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+                           .filter(F.col("u") != F.col("v")).distinct())
+    n_current = current.count()
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))) \
         .filter(F.col("node").isNotNull()).distinct()
     for _ in range(max_rounds):
-        after = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = (after.join(current, ["u", "v"], "left_anti").limit(1).count()
-                   + current.join(after, ["u", "v"], "left_anti").limit(1).count())
-        current = after
-        if changed == 0:
+        after = _materialise(_small_star(_large_star(current)))
+        n_after = after.count()
+        same = n_after == n_current and after.join(current, ["u", "v"], "left_anti").isEmpty()
+        current, n_current = after, n_after
+        if same:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -67,8 +67,21 @@ class TableSpec:
         return [f.name for f in self.fields if not f.nullable]
 
 
+_SPEC_CACHE: dict[tuple[int, str], TableSpec] = {}
+
+
 def table_spec(dictionary: DataFrame, table: str) -> TableSpec:
-    """Read one table's columns from the dictionary, ordered by ``ordinal``; copies are dropped."""
+    """Read one table's columns from the dictionary, ordered by ``ordinal``; copies are dropped.
+
+    The dictionary is fixed metadata, so a spec read once for a given dictionary plan is reused.
+    """
+    key = (dictionary.semanticHash(), table)
+    if key not in _SPEC_CACHE:
+        _SPEC_CACHE[key] = _read_spec(dictionary, table)
+    return _SPEC_CACHE[key]
+
+
+def _read_spec(dictionary: DataFrame, table: str) -> TableSpec:
     rows = (dictionary.filter(F.col("table_name") == table)
             .select("ordinal", "system_variable_name", "data_type", "nullable", "allowed_values")
             .dropDuplicates(["ordinal"])

@@ -23,9 +23,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from regweave.functions.text import format_id, id_number
-from regweave.session import checkpoint_root
 
 # Distinct keys per bucket before another bucket is opened.
 KEYS_PER_BUCKET = 2_000_000
@@ -90,12 +90,13 @@ def rank_ranges(weighted: DataFrame, keys: list[str], weight: str | None = None,
     """Order distinct keys and give each the total weight of all keys before it.
 
     ``weighted`` holds one row per distinct key (the ``keys`` columns) and an optional weight
-    column (1 per key when omitted). The frame is checkpointed to the shared checkpoint folder,
-    so the sampling, bucket totals and final pass do not recompute its lineage.
+    column (1 per key when omitted). The key table is persisted (memory, then local disk) so the
+    counts, the sample, the bucket totals and the final pass read it once computed; a lost
+    block is recomputed from its lineage, which gives the same rows because the table is an
+    aggregation.
     """
-    checkpoint_root(weighted.sparkSession)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    base = weighted.select(*keys, w.alias(_WEIGHT)).checkpoint(eager=True)
+    base = weighted.select(*keys, w.alias(_WEIGHT)).persist(StorageLevel.MEMORY_AND_DISK)
 
     stats = base.agg(F.count(F.lit(1)).alias("n"), F.sum(_WEIGHT).alias("t"),
                      F.max(_WEIGHT).alias("m")).first()
@@ -122,13 +123,15 @@ def rank_ranges(weighted: DataFrame, keys: list[str], weight: str | None = None,
         bucket = F.lit(0)
 
     with_bucket = base.withColumn(_BUCKET, bucket)
-    totals = dict(with_bucket.groupBy(_BUCKET).agg(F.sum(_WEIGHT).alias("t")).collect())
-    n_slots = max(totals, default=0) + 1
-    offsets, running = [], 0
-    for b in range(n_slots):
-        offsets.append(running)
-        running += int(totals.get(b, 0))
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_BUCKET) + 1)
+    if n_buckets > 1:
+        totals = dict(with_bucket.groupBy(_BUCKET).agg(F.sum(_WEIGHT).alias("t")).collect())
+        offsets, running = [], 0
+        for b in range(max(totals, default=0) + 1):
+            offsets.append(running)
+            running += int(totals.get(b, 0))
+        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_BUCKET) + 1)
+    else:
+        offset = F.lit(0).cast("long")
 
     order = [F.col(k).asc_nulls_first() for k in keys]
     within = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(

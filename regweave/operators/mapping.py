@@ -29,12 +29,23 @@ class CrosswalkRules:
     rules: DataFrame | None = None  # the source's rule rows, for the join path
 
 
+_RULE_CACHE: dict[tuple[int, str], CrosswalkRules] = {}
+
+
 def crosswalk_rules(crosswalk: DataFrame, source_name: str) -> CrosswalkRules:
     """Read one source's rules. The highest ``line_no`` wins among rules for the same
     (column, value); a column's destination name is that of its highest-numbered rule.
 
-    Rules with a null source value only rename. Replacements never chain.
+    Rules with a null source value only rename. Replacements never chain. The crosswalk is
+    fixed metadata, so rules read once for a given crosswalk plan are reused.
     """
+    key = (crosswalk.semanticHash(), source_name)
+    if key not in _RULE_CACHE:
+        _RULE_CACHE[key] = _read_rules(crosswalk, source_name)
+    return _RULE_CACHE[key]
+
+
+def _read_rules(crosswalk: DataFrame, source_name: str) -> CrosswalkRules:
     rows = crosswalk.filter(F.col("source_name") == source_name)
     names = (rows.groupBy("source_var_name")
              .agg(F.max_by("destination_var_name", "line_no").alias("dest"),
@@ -107,16 +118,17 @@ def reduce_lookup(lookup: DataFrame, key: str, value: str, order: str | None = N
 
 
 def lookup_replace(df: DataFrame, col: str, lookup: DataFrame, key: str, value: str,
-                   order: str | None = None, out_col: str | None = None) -> DataFrame:
+                   order: str | None = None, out_col: str | None = None,
+                   small: bool | None = None) -> DataFrame:
     """Replace ``col`` through a lookup keyed on it; keys the lookup lacks (and null) give null.
 
     The lookup is first reduced to one value per key (highest ``order`` wins), so repeated
-    lookup keys never add rows. It is broadcast when its key count is within a checked bound.
+    lookup keys never add rows. It is broadcast when its key count is within a checked bound;
+    ``small=True`` declares a metadata lookup of fixed size and skips the count.
     """
     reduced = reduce_lookup(lookup, key, value, order).select(
         F.col(key).alias("_lk_key"), F.col(value).alias("_lk_value"))
-    n_keys = reduced.count()
-    if n_keys <= BROADCAST_LOOKUP_KEYS:
+    if small or (small is None and reduced.count() <= BROADCAST_LOOKUP_KEYS):
         reduced = F.broadcast(reduced)
     joined = df.join(reduced, df[f"`{col}`"] == reduced["_lk_key"], "left")
     return _put(joined, df.columns, out_col or col, F.col("_lk_value"))

@@ -157,17 +157,22 @@ def cast_failures(table: str, df: DataFrame, column: str, kind: str) -> DataFram
                       "n_rows", "n_present", "n_failed")
 
 
-def approx_profile(df: DataFrame, group: str, rsd: float = 0.01) -> DataFrame:
-    """Per group and column: exact null count and an approximate distinct count (HyperLogLog++).
+def approx_profile(df: DataFrame, group: str, lg_k: int = 14) -> DataFrame:
+    """Per group and column: exact null count and an approximate distinct count of non-null values.
 
-    One aggregation computes every counter, so the table is read once and shuffled only as
-    per-task sketches; the small result is then unpivoted.
+    Distinct counts come from HyperLogLog sketches (``hll_sketch_agg``, 2^lg_k buckets; about
+    0.8% standard error at the default, exact for small counts). One aggregation computes every
+    counter, so the table is read once and only per-task sketches are shuffled; the small
+    result is then unpivoted. Numbers are sketched through their text form.
     """
     columns = [c for c in df.columns if c != group]
     aggs = []
     for i, c in enumerate(columns):
-        aggs.append(F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}"))
+        col = F.col(f"`{c}`")
+        dtype = df.schema[c].dataType
+        sketched = col if isinstance(dtype, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)) else col.cast("string")
+        aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(sketched, lg_k)).alias(f"d{i}"))
     wide = df.groupBy(group).agg(*aggs)
     pairs = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(columns))
     long = wide.selectExpr(f"`{group}`", f"stack({len(columns)}, {pairs}) as (column_name, n_null, approx_distinct)")

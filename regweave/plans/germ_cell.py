@@ -55,7 +55,7 @@ def germ_cell_source(patients: DataFrame, followups: DataFrame, diagnoses: DataF
     """Registry rows of the germ-cell source: one row per follow-up and diagnosis pairing."""
     people = patients.select(KEY, "Gender", "Race", "AgeAtDiagnosis_year")
     people = lookup_replace(people, "Gender", gender_lookup(crosswalk), "source_var_value",
-                            "destination_var_value", "line_no", out_col="_sex")
+                            "destination_var_value", "line_no", out_col="_sex", small=True)
     rows = expand_followups(people, followups.select(KEY, "FollowupID", "DateFollowup", "Death"),
                             diagnoses.select(KEY, "TumorDiagnosisID", "DateDiagnosis"))
     age = age_years()

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "regweave") -> SparkSession:
+                  app_name: str = "regweave", driver_memory: str = "8g") -> SparkSession:
     """Return a SparkSession with the settings the registry jobs rely on.
 
     Adaptive execution re-plans joins and splits skewed partitions at run time, timestamps are
@@ -27,6 +27,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    if master and master.startswith("local"):
+        # In local mode the driver JVM runs every task, so its heap is the executor heap.
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -10,9 +10,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_TABLES: dict[tuple[int, str], DataFrame] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root``; filters and projections are pushed into the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Read table ``name`` from ``root``; filters and projections are pushed into the scan.
+
+    Input tables do not change during a run, so the scan (and its schema lookup) is made once
+    per session and path and reused by every job that reads the table.
+    """
+    key = (id(spark), table_path(root, name))
+    if key not in _TABLES:
+        _TABLES[key] = spark.read.parquet(key[1])
+    return _TABLES[key]
 
 
 def read_with_folder(spark: SparkSession, path: str, folder_col: str = "data_version") -> DataFrame:
