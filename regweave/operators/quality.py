@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,13 +127,15 @@ def quality_report(registry: DataFrame, spec: TableSpec,
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Every distinct non-null value per column with its row count and frequency rank.
 
-    Rank 1 is the most frequent value of the column; ties go by value in code-point order. The
-    ranking window is partitioned by column and sees only distinct values.
+    Rank 1 is the most frequent value of the column; ties go by value in code-point order. Ranks
+    come from the distributed numbering within each column, so a column with very many distinct
+    values is not ranked in a single task.
     """
+    from regweave.operators.identity import number_within
     counts = (_unpivot(df, columns).filter(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value")))
-    return counts.select("column_name", "value", "n", rank.alias("rank"))
+    ranked = number_within(counts.withColumn("_vc_desc", -F.col("n")), ["column_name"], ["_vc_desc", "value"], "rank")
+    return ranked.select("column_name", "value", "n", F.col("rank").cast("int").alias("rank"))
 
 
 def table_summary(name: str, df: DataFrame) -> DataFrame:

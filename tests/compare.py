@@ -60,6 +60,7 @@ def assert_same(df, sql: str, folder: Path, ordered_columns: bool = True) -> Non
     assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
     a, b = normalised(got), normalised(expected)
     if a != b:
-        only_got = [r for r in a if r not in set(b)][:5]
-        only_exp = [r for r in b if r not in set(a)][:5]
+        sa, sb = set(a), set(b)
+        only_got = [r for r in a if r not in sb][:5]
+        only_exp = [r for r in b if r not in sa][:5]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only in Spark: {only_got}; only in SQL: {only_exp}")
