@@ -125,10 +125,14 @@ class SourceJob:
     build: Callable[[dt.date], DataFrame]
 
 
-def _overwrite_date(df: DataFrame, path: str, run_date: dt.date, partition_cols: Sequence[str] = ()) -> None:
-    (df.withColumn("run_date", F.lit(run_date).cast("date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date", *partition_cols).parquet(path))
+def _overwrite_partition(df: DataFrame, path: str, run_date: dt.date, source: str | None = None) -> None:
+    """Replace one run date's (and source's) partition folder, even when ``df`` is empty."""
+    target = f"{path}/run_date={run_date:%Y-%m-%d}" + (f"/source={source}" if source else "")
+    df.write.mode("overwrite").parquet(target)
+
+
+def _read_date(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
+    return spark.read.parquet(f"{path}/run_date={run_date:%Y-%m-%d}")
 
 
 def run_registry(spark: SparkSession, output_root: str, run_date: dt.date, jobs: Sequence[SourceJob],
@@ -145,15 +149,14 @@ def run_registry(spark: SparkSession, output_root: str, run_date: dt.date, jobs:
         out = job.build(run_date)
         store.write(out, job.name, run_date)
         stored = store.read(job.name, run_date)
-        codebook = check_codebook(stored, spec).withColumn("source", F.lit(job.name))
-        not_null = check_not_null(stored, spec).withColumn("source", F.lit(job.name))
-        _overwrite_date(codebook, f"{root}/source_checks/codebook", run_date, ["source"])
-        _overwrite_date(not_null, f"{root}/source_checks/not_null", run_date, ["source"])
+        codebook = check_codebook(stored, spec)
+        not_null = check_not_null(stored, spec)
+        _overwrite_partition(codebook, f"{root}/source_checks/codebook", run_date, job.name)
+        _overwrite_partition(not_null, f"{root}/source_checks/not_null", run_date, job.name)
     outputs = [store.read(job.name, run_date) for job in jobs]
     merged = merge_registry(outputs[0], outputs[1:], spec)
-    _overwrite_date(merged, f"{root}/registry", run_date)
-    registry = (spark.read.parquet(f"{root}/registry")
-                .filter(F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date"))
-    _overwrite_date(registry_report(registry, spec), f"{root}/quality_report", run_date)
+    _overwrite_partition(merged, f"{root}/registry", run_date)
+    registry = _read_date(spark, f"{root}/registry", run_date)
+    _overwrite_partition(registry_report(registry, spec), f"{root}/quality_report", run_date)
     export_registry(registry, f"{root}/export/run_date={run_date:%Y-%m-%d}", spec)
     return registry
