@@ -285,3 +285,25 @@ SELECT c AS column_name, v AS value, count(*) AS n FROM v
 WHERE v IS NOT NULL AND NOT EXISTS (SELECT 1 FROM a WHERE a.c = v.c AND a.v = v.v)
 GROUP BY 1, 2
 """
+
+
+def specimen_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Specimens that name a patient with no registry row: one row per specimen and patient key.
+
+    Keys are compared after the registry's trimming, so padding in the specimen table does not
+    hide a match. The registry side is reduced to its distinct record IDs before the anti join.
+    """
+    from regweave.functions.text import strip as _strip
+    from regweave.jobs._inputs import table
+    specimens = (table(spark, root, "core_biospecimen").filter(F.col("patient_record_id").isNotNull())
+                 .select("specimen_id", "patient_record_id").distinct())
+    known = merged_registry(spark, root).select(F.col("patient_record_id").alias("_known")).distinct()
+    return specimens.join(known, _strip("patient_record_id") == known["_known"], "left_anti")
+
+
+SPECIMEN_ORPHANS_SQL = f"""
+WITH reg AS ({MERGED_REGISTRY_SQL})
+SELECT DISTINCT specimen_id, patient_record_id FROM core_biospecimen s
+WHERE patient_record_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM reg WHERE reg.patient_record_id = {_sql.strip('s.patient_record_id')})
+"""

@@ -10,7 +10,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_TABLES: dict[tuple[int, str], DataFrame] = {}
+_TABLES: dict[tuple[str, str], DataFrame] = {}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Input tables do not change during a run, so the scan (and its schema lookup) is made once
     per session and path and reused by every job that reads the table.
     """
-    key = (id(spark), table_path(root, name))
+    key = (spark.sparkContext.applicationId, table_path(root, name))
     if key not in _TABLES:
         _TABLES[key] = spark.read.parquet(key[1])
     return _TABLES[key]

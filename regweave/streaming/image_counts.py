@@ -65,6 +65,16 @@ def read_image_counts(spark: SparkSession, result_path: str) -> DataFrame:
     return latest.select(*KEYS, "r.n_images", "r.first_scanned_at", "r.last_scanned_at", "r.total_bytes")
 
 
+def compact_image_counts(spark: SparkSession, result_path: str, compacted_path: str) -> DataFrame:
+    """Write the current counts (latest row per key) as a plain table at ``compacted_path``.
+
+    Run between stream restarts to keep the upsert log short for readers; the log itself is
+    left untouched, so the stream keeps writing to it.
+    """
+    read_image_counts(spark, result_path).write.mode("overwrite").parquet(compacted_path)
+    return spark.read.parquet(compacted_path)
+
+
 def image_counts_from_folder(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream over the manifest file of ``root`` into a fresh result table and read it."""
     out = scratch_folder(spark, "image-counts")

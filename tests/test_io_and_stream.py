@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from regweave.jobs import registry, sources
 from regweave.sources.csv import read_csv, write_csv
 from regweave.sources.snapshots import SnapshotStore
-from regweave.streaming.image_counts import read_image_counts, start_image_counts
+from regweave.streaming.image_counts import compact_image_counts, read_image_counts, start_image_counts
 
 
 def test_csv_round_trip_keeps_text_exactly(spark):
@@ -62,6 +62,8 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf0001):
     from regweave.streaming.image_counts import image_counts
     expected = image_counts(manifest)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    compacted = compact_image_counts(spark, str(work / "result"), str(work / "compacted"))
+    assert sorted(map(tuple, compacted.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     shutil.rmtree(work)
 
 
