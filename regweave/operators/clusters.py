@@ -51,12 +51,16 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     ``(node, component)`` for every node that appears in an edge.
     """
     checkpoint_root(edges.sparkSession)
+    # The edge list feeds both the node list and the first round; persisting it computes its
+    # lineage (often a whole registry) once.
+    edges = edges.select("u", "v").persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = _materialise(edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node")))
+                         .filter(F.col("node").isNotNull()).distinct())
     current = _materialise(edges.filter(F.col("u").isNotNull() & F.col("v").isNotNull())
                            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
                            .filter(F.col("u") != F.col("v")).distinct())
+    edges.unpersist()
     n_current = current.count()
-    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))) \
-        .filter(F.col("node").isNotNull()).distinct()
     for _ in range(max_rounds):
         after = _materialise(_small_star(_large_star(current)))
         n_after = after.count()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from regweave.functions.text import format_id, id_number, strip
 from regweave.operators.columns import conform, rename_columns, strip_all
@@ -75,7 +76,10 @@ def merge_registry(core: DataFrame, sources: Sequence[DataFrame], spec: TableSpe
     """
     core_rows = conform(core, spec)
     start = last_number(core_rows, SID, PATIENT_ID_PREFIX)
-    later = assign_ids(_numbered_sources(sources, spec), start, [SOURCE_RANK, KEY]).drop(SOURCE_RANK)
+    # Ranking the keys and attaching the IDs both read the later sources; persisting them (memory,
+    # then local disk) computes each source job once.
+    rows = _numbered_sources(sources, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    later = assign_ids(rows, start, [SOURCE_RANK, KEY]).drop(SOURCE_RANK)
     merged = core_rows.unionByName(later)
     return strip_all(merged).distinct()
 
