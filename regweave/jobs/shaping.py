@@ -18,7 +18,8 @@ from regweave.functions.numbers import days_to_years, parse_decimal, round_half_
 from regweave.functions.text import format_id, null_sentinel, prefixed_id
 from regweave.jobs import _sql
 from regweave.jobs._inputs import DEFAULT_RUN_DATE, core_patients, registry_spec, table
-from regweave.operators.columns import conform, rename_columns, select_listed, stack, strip_all, union_by_name
+from regweave.operators.columns import (conform, exclude_value, rename_columns, select_listed, stack, strip_all,
+                                        union_by_name)
 from regweave.operators.mapping import recode_values
 from regweave.operators.quality import cast_failures, table_summary
 from regweave.plans.osteosarcoma import base_days, offset_ages
@@ -228,7 +229,7 @@ NO_TUMOUR_GROUP = "Normal tissue/no tumor"
 
 def core_without_no_tumour(spark: SparkSession, root: str) -> DataFrame:
     """Core patients except the no-tumour group; rows with a missing group are kept."""
-    return table(spark, root, "core_patient").filter(~F.col("dx_group").eqNullSafe(NO_TUMOUR_GROUP))
+    return exclude_value(table(spark, root, "core_patient"), "dx_group", NO_TUMOUR_GROUP)
 
 
 CORE_WITHOUT_NO_TUMOUR_SQL = "SELECT * FROM core_patient WHERE dx_group IS DISTINCT FROM 'Normal tissue/no tumor'"

@@ -101,3 +101,17 @@ def stack(template: T.StructType, frames: Iterable[DataFrame]) -> DataFrame:
     for f in conformed[1:]:
         out = out.unionByName(f)
     return out
+
+
+def exclude_value(df: DataFrame, column: str, value: object) -> DataFrame:
+    """Drop rows whose ``column`` equals ``value`` exactly; rows where it is null are kept.
+
+    Plain ``!=`` would also drop the nulls, so the null-safe comparison is negated instead.
+    """
+    return df.filter(~F.col(f"`{column}`").eqNullSafe(F.lit(value)))
+
+
+def set_where(df: DataFrame, condition: Column, column: str, value: object) -> DataFrame:
+    """Overwrite ``column`` with ``value`` (a literal or Column) where ``condition`` holds."""
+    new = value if isinstance(value, Column) else F.lit(value)
+    return df.withColumn(column, F.when(condition, new).otherwise(F.col(f"`{column}`")))

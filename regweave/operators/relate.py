@@ -113,3 +113,15 @@ def resolve_owner(leaf: DataFrame, leaf_key: str, hops: list[tuple[DataFrame, st
         out = out.join(step, out[current] == step[f"_ro_from{i}"], "left").drop(f"_ro_from{i}", current)
         current = f"_ro_key{i}"
     return out.withColumnRenamed(current, owner_col)
+
+
+def join_composite(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on several shared key columns; shared non-key columns are an error, not a silent suffix.
+
+    Two exports that both carry, say, ``event_type`` would otherwise leave two same-named
+    columns whose later selection is ambiguous; naming the overlap lets the caller rename or drop.
+    """
+    overlap = sorted((set(left.columns) & set(right.columns)) - set(keys))
+    if overlap:
+        raise ValueError(f"columns {overlap} occur on both sides of the join on {keys}")
+    return left.join(right, keys, how)

@@ -233,3 +233,30 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "u string, v string")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == expected
+
+
+def test_exclude_value_keeps_nulls_and_set_where(spark):
+    from regweave.operators.columns import exclude_value, set_where
+    df = spark.createDataFrame([("x",), (None,), ("x ",), ("y",)], "g string")
+    assert sorted(str(r["g"]) for r in exclude_value(df, "g", "x").collect()) == ["None", "x ", "y"]
+    out = set_where(df, F.col("g") == "y", "g", "z")
+    assert sorted(str(r["g"]) for r in out.collect()) == ["None", "x", "x ", "z"]
+
+
+def test_join_composite_rejects_overlapping_columns(spark):
+    from regweave.operators.relate import join_composite
+    a = spark.createDataFrame([("r", "k", "e1")], "rid string, key string, event_type string")
+    b = spark.createDataFrame([("r", "k", "e2")], "rid string, key string, event_type string")
+    with pytest.raises(ValueError, match="event_type"):
+        join_composite(a, b, ["rid", "key"])
+    assert join_composite(a, b.withColumnRenamed("event_type", "t"), ["rid", "key"]).first()["t"] == "e2"
+
+
+def test_read_csv_text_keeps_leading_zeros(spark, tmp_path):
+    from regweave.sources.csv import read_csv
+    path = tmp_path / "t.csv"
+    path.write_text("id,n\n007,1.5\nNULL,2\n", encoding="utf-8")
+    text = read_csv(spark, str(path))
+    assert [tuple(r) for r in text.collect()] == [("007", "1.5"), (None, "2")]
+    typed = read_csv(spark, str(path), infer=True)
+    assert dict(typed.dtypes)["n"] == "double"
