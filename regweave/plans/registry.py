@@ -139,25 +139,34 @@ def _read_date(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
     return spark.read.parquet(f"{path}/run_date={run_date:%Y-%m-%d}")
 
 
+def run_source_job(spark: SparkSession, job: SourceJob, output_root: str, run_date: dt.date,
+                   spec: TableSpec) -> DataFrame:
+    """Build one source job's output, store it as the run date's snapshot, and check the stored rows.
+
+    The codebook findings and the not-null counts of the stored output are written next to the
+    snapshots under the same run date and source; a finding never stops the run. Returns the
+    stored snapshot.
+    """
+    root = output_root.rstrip("/")
+    store = SnapshotStore(spark, f"{root}/snapshots")
+    store.write(job.build(run_date), job.name, run_date)
+    stored = store.read(job.name, run_date)
+    _overwrite_partition(check_codebook(stored, spec), f"{root}/source_checks/codebook", run_date, job.name)
+    _overwrite_partition(check_not_null(stored, spec), f"{root}/source_checks/not_null", run_date, job.name)
+    return stored
+
+
 def run_registry(spark: SparkSession, output_root: str, run_date: dt.date, jobs: Sequence[SourceJob],
                  spec: TableSpec) -> DataFrame:
     """Run one date end to end: source jobs, their checks and snapshots, merge, report and export.
 
     The first job must be the core job. Every write replaces the run date's own partition, so
     starting again after a stop converges to the same stored outputs, and other dates stay as
-    they were. Returns the registry as read back from its table.
+    they were. The registry is written before it is checked. Returns the registry as read back
+    from its table.
     """
     root = output_root.rstrip("/")
-    store = SnapshotStore(spark, f"{root}/snapshots")
-    for job in jobs:
-        out = job.build(run_date)
-        store.write(out, job.name, run_date)
-        stored = store.read(job.name, run_date)
-        codebook = check_codebook(stored, spec)
-        not_null = check_not_null(stored, spec)
-        _overwrite_partition(codebook, f"{root}/source_checks/codebook", run_date, job.name)
-        _overwrite_partition(not_null, f"{root}/source_checks/not_null", run_date, job.name)
-    outputs = [store.read(job.name, run_date) for job in jobs]
+    outputs = [run_source_job(spark, job, root, run_date, spec) for job in jobs]
     merged = merge_registry(outputs[0], outputs[1:], spec)
     _overwrite_partition(merged, f"{root}/registry", run_date)
     registry = _read_date(spark, f"{root}/registry", run_date)
