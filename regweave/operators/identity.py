@@ -120,6 +120,7 @@ def rank_ranges(weighted: DataFrame, keys: list[str], weight: str | None = None,
                   for row in picks]
         bucket = _bucket_expr(key_struct, bounds, 0, len(bounds))
     else:
+        # Every key fits one bucket: at most keys_per_bucket rows reach the single window task.
         bucket = F.lit(0)
 
     with_bucket = base.withColumn(_BUCKET, bucket)
