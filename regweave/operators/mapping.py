@@ -68,12 +68,16 @@ def _read_rules(crosswalk: DataFrame, source_name: str) -> CrosswalkRules:
     return out
 
 
+def _sql_string(value: str | None) -> str:
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _literal_recode(col: Column, mapping: Mapping[str, str | None]) -> Column:
-    flat = []
-    for k, v in mapping.items():
-        flat += [F.lit(k), F.lit(v).cast("string")]
-    table = F.create_map(*flat)
-    return F.when(col.isin(*mapping.keys()), F.try_element_at(table, col)).otherwise(col)
+    """Replace values found in ``mapping``; the map is one SQL literal expression."""
+    table = F.expr("map(" + ", ".join(f"{_sql_string(k)}, {_sql_string(v)}" for k, v in mapping.items()) + ")")
+    return F.when(col.isin(list(mapping.keys())), F.try_element_at(table, col)).otherwise(col)
 
 
 def recode_crosswalk(df: DataFrame, rules: CrosswalkRules) -> DataFrame:

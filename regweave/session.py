@@ -26,7 +26,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Building large projections calls many Column functions; skipping the Python
+               # call-site capture for each of them keeps plan construction fast.
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false"))
     if master and master.startswith("local"):
         # In local mode the driver JVM runs every task, so its heap is the executor heap.
         builder = builder.config("spark.driver.memory", driver_memory)
