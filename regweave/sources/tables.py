@@ -31,7 +31,10 @@ def read_with_folder(spark: SparkSession, path: str, folder_col: str = "data_ver
     The name comes from the scan's hidden ``_metadata.file_path``; URL escapes are decoded, so
     the value is the folder name as written.
     """
-    df = spark.read.parquet(path)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _TABLES:
+        _TABLES[key] = spark.read.parquet(path)
+    df = _TABLES[key]
     parts = F.split(F.col("_metadata.file_path"), "/")
     folder = F.element_at(parts, -2)
     return df.select(*[F.col(f"`{c}`") for c in df.columns],
