@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regweave.functions.dates import parse_timestamp
+from regweave.functions.dates import age_after
 from regweave.functions.text import strip
 from regweave.jobs import _sql
 from regweave.jobs._inputs import registry_spec, table
@@ -17,11 +17,10 @@ from regweave.operators.events import flag_repeated
 from regweave.operators.identity import ids_by_row, record_suffix
 from regweave.operators.mapping import crosswalk_rules, forward_fill, lookup_replace, recode_crosswalk
 from regweave.operators.quality import check_codebook, check_dictionary, check_temporal, value_counts
-from regweave.operators.relate import (attach_child_count, keep_if_in_any, resolve_owner, values_not_in)
+from regweave.operators.relate import attach_child_count, keep_if_in_any, resolve_owner, values_not_in
 from regweave.plans.core import core_availability
 from regweave.plans.germ_cell import age_years, expand_followups, followup_years, gender_lookup
 from regweave.plans.rhabdomyosarcoma import cohort_events, collapsed_events, join_histology
-from regweave.functions.dates import age_after
 
 
 def osteosarcoma_recoded(spark: SparkSession, root: str) -> DataFrame:

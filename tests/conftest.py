@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from regweave.session import build_session
