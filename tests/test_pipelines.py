@@ -1,4 +1,7 @@
-"""Source jobs and the registry merge on small hand-built rows with known answers."""
+"""Source jobs and the registry merge on small hand-built rows with known answers.
+
+All patient keys, codes and dates below are made up for the tests.
+"""
 
 import datetime as dt
 
@@ -118,3 +121,39 @@ def test_core_ids_and_merge_numbering(spark, spec):
                    ("Osteosarcoma Source", "r2", "REG_P000005"), ("Osteosarcoma Source", "r3", "REG_P000006")]
     assert [r.source_project_patient_id for r in merged.collect() if r.patient_record_id == "r4"] == ["k1"]
     assert merged.columns == spec.names
+
+
+def test_cohorts_events_images_and_no_dedup(spark):
+    from regweave.plans.rhabdomyosarcoma import cohort_source
+    cw = spark.createDataFrame([
+        (1, "COG", "patient_usi", None, "source_project_patient_id", None, None),
+        (2, "COG", "metastasis_status", None, "metastasis_diagnosis", None, None),
+        (3, "COG", "event_type", "Local recurrence", "first_event_type", "Recurrence", None),
+        (4, "INSTRUCT", "patient_usi", None, "source_project_patient_id", None, None),
+        (5, "INSTRUCT", "metastasis_status", None, "metastasis_diagnosis", None, None),
+        (6, "INSTRUCT", "event_type", "Local recurrence", "first_event_type", "Recurrence", None),
+        (7, "rms_histology", "patient_histology", "embryonal", "dx_code", "ST-110", None),
+        (8, "rms_histology", "patient_histology", "embryonal", "dx_name", "Embryonal rhabdomyosarcoma", None)], CROSSWALK)
+    cols = ("source_record_id string, patient_usi string, cohort string, sex string, race string, ethnicity string, "
+            "metastasis_status string, patient_histology string, event_type string, age_at_enrollment_days double, "
+            "age_at_diagnosis double, age_at_event double, age_at_follow_up double, age_at_death double")
+    clinical = spark.createDataFrame([
+        ("rc1", "C1", "COG", None, None, None, None, "embryonal", "Local recurrence", 1000.0, None, 1400.0, 2000.0, 2000.0),
+        ("ri1", "I1", "INSTRUCT", None, None, None, None, None, None, None, 730.0, None, None, None),
+        ("ri2", "I2", "INSTRUCT", None, None, None, None, None, None, None, 365.0, None, None, None),
+        ("ri3", "I3", "INSTRUCT", None, None, None, None, None, None, None, 365.0, None, None, None),
+        ("rx", "X", "OTHER", None, None, None, None, None, None, None, 1.0, None, None, None)], cols)
+    events = spark.createDataFrame([("ri1", "I1", "Metastatic", 1, None), ("ri1", "I1 ", "Death", 2, None),
+                                    ("ri2", "I2", "Local recurrence", 1, None), ("ri3", "I3", "Death", 1, None),
+                                    ("ri3", "I3", "Death", 1, None)],
+                                   "source_record_id string, patient_usi string, event_type string, event_seq long, event_note string")
+    images = spark.createDataFrame([("rms", "C1"), ("rms", "C1"), ("rms", " I2\u3000"), ("rms", "Z9"), ("core", "C1")],
+                                   "collection string, patient_usi string").selectExpr("*", "CAST(NULL AS STRING) AS patient_record_id")
+    out = {r.source_project_patient_id: r for r in cohort_source(clinical, events, images, cw, RUN).collect()}
+    assert set(out) == {"C1", "I1", "I2", "I3"}
+    c1 = out["C1"]
+    assert (c1.age_diagnosis, c1.age_first_event, c1.age_last_followup, c1.last_vital_status) == (2.7, 3.8, 5.5, "Dead")
+    assert (c1.pathimg, c1.n_pathimg, c1.first_event_type, c1.dx_code) == ("Yes", 2, "Recurrence", "ST-110")
+    assert (out["I1"].age_diagnosis, out["I1"].last_vital_status, out["I1"].first_event_type) == (2.0, "Alive", "Event, NOS")
+    assert (out["I2"].first_event_type, out["I2"].pathimg, out["I2"].n_pathimg) == ("Recurrence", "Yes", 1)
+    assert (out["I3"].first_event_type, out["I3"].pathimg) == ("Event, NOS", "No")
