@@ -71,8 +71,8 @@ SELECT p.PatientID, p.Gender, g.sex FROM gct_patient p LEFT JOIN g ON g.v = p.Ge
 def filled_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     """The two-level diagnosis list with each diagnosis carrying its group (caption row dropped)."""
     h = table(spark, root, "dx_hierarchy")
-    caption = h.agg(F.min("line_no").alias("_cap"))
-    rows = h.join(F.broadcast(caption), h["line_no"] != caption["_cap"], "inner").drop("_cap")
+    caption_line = h.agg(F.min("line_no")).first()[0]
+    rows = h.filter(F.col("line_no") != F.lit(caption_line))
     filled = forward_fill(rows, "level_1", "line_no", out_col="dx_group")
     return filled.select("line_no", "level_2", "dx_code", "dx_group")
 
@@ -90,7 +90,7 @@ def core_hierarchy_groups(spark: SparkSession, root: str) -> DataFrame:
     groups = filled_hierarchy(spark, root).select(F.col("level_2").alias("_h_name"),
                                                   strip("dx_group").alias("hierarchy_group"))
     patients = table(spark, root, "core_patient").select("patient_record_id", "dx_name")
-    joined = patients.join(F.broadcast(groups), patients["dx_name"] == groups["_h_name"], "left")
+    joined = patients.join(groups, patients["dx_name"] == groups["_h_name"], "left")
     return joined.select("patient_record_id", "dx_name", "hierarchy_group")
 
 

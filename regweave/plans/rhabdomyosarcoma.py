@@ -80,9 +80,10 @@ def histology_codes(crosswalk: DataFrame) -> DataFrame:
 def join_histology(df: DataFrame, crosswalk: DataFrame, column: str = "patient_histology") -> DataFrame:
     """Attach dx_code and dx_name by exact histology text; a value with two code rules gives two rows.
 
-    The code table comes from the crosswalk, a fixed metadata table, and is broadcast.
+    The code table comes from the crosswalk, a metadata table; Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles it otherwise.
     """
-    codes = F.broadcast(histology_codes(crosswalk))
+    codes = histology_codes(crosswalk)
     joined = df.join(codes, df[column] == codes["_hist_value"], "left")
     return joined.drop("_hist_value")
 
