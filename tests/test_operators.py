@@ -260,3 +260,16 @@ def test_read_csv_text_keeps_leading_zeros(spark, tmp_path):
     assert [tuple(r) for r in text.collect()] == [("007", "1.5"), (None, "2")]
     typed = read_csv(spark, str(path), infer=True)
     assert dict(typed.dtypes)["n"] == "double"
+
+
+def test_number_rows_orders_timestamp_and_date_keys_across_buckets(spark):
+    import datetime as dt
+    random.seed(11)
+    base = dt.datetime(2020, 1, 1)
+    rows = [(base + dt.timedelta(hours=random.randint(-5000, 5000)) if random.random() > 0.1 else None,
+             dt.date(2020, 1, 1) + dt.timedelta(days=random.randint(0, 9))) for _ in range(120)]
+    df = spark.createDataFrame(rows, "t timestamp, d date").repartition(5)
+    out = number_rows(df, ["t", "d"], "n", keys_per_bucket=6)
+    ordered = [(r["t"], r["d"]) for r in sorted(out.collect(), key=lambda r: r["n"])]
+    expected = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or base), r[1]))
+    assert ordered == expected and sorted(r["n"] for r in out.collect()) == list(range(1, 121))
