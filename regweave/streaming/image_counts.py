@@ -44,9 +44,19 @@ def _upsert_batch(result_path: str):
     return write
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_image_counts(spark: SparkSession, manifest_folder: str, result_path: str, checkpoint_path: str,
-                       file_glob: str = "*.parquet", files_per_batch: int = 1, available_now: bool = True):
-    """Start the streaming count over Parquet manifest files arriving in ``manifest_folder``."""
+                       file_glob: str = "*.parquet", files_per_batch: int = 100, available_now: bool = True):
+    """Start the streaming count over Parquet manifest files arriving in ``manifest_folder``.
+
+    One row of state is kept per collection and patient; unless the session names a state store,
+    the RocksDB store is used so that state lives off the JVM heap and checkpoints incrementally.
+    """
+    if not spark.conf.get(STATE_STORE, None):
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(manifest_folder).schema
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", files_per_batch).parquet(manifest_folder))
