@@ -1,0 +1 @@
+"""DataFrame operators: column shaping, recoding, relations, dense IDs, events, checks and clusters."""

@@ -1,0 +1 @@
+"""Streaming jobs: per-patient image counts kept current as manifest files arrive."""
