@@ -180,3 +180,25 @@ def approx_profile(df: DataFrame, group: str, lg_k: int = 14) -> DataFrame:
     long = wide.selectExpr(f"`{group}`", f"stack({len(columns)}, {pairs}) as (column_name, n_null, approx_distinct)")
     return long.select(F.col(f"`{group}`"), "column_name", F.col("n_null").cast("long"),
                        F.col("approx_distinct").cast("double"))
+
+
+def row_changes(previous: DataFrame, current: DataFrame, group: str) -> DataFrame:
+    """Per group: rows only in ``current`` (added), only in ``previous`` (removed) and in both.
+
+    Rows compare as whole rows and as multisets (a copy counts again). Each side is reduced to
+    (row, count) with a map-side combined aggregation, and the two count tables meet in one
+    full outer join on the row, so no side is collected or compared pairwise.
+    """
+    cols = list(current.columns)
+    prev = previous.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_rc_prev"))
+    cur = current.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rc_cur"))
+    cond = [prev[c].eqNullSafe(cur[c]) for c in cols]
+    joined = prev.join(cur, cond, "full_outer")
+    g = F.coalesce(cur[group], prev[group])
+    n_prev = F.coalesce(F.col("_rc_prev"), F.lit(0))
+    n_cur = F.coalesce(F.col("_rc_cur"), F.lit(0))
+    return (joined.select(g.alias(group), n_prev.alias("p"), n_cur.alias("c"))
+            .groupBy(group)
+            .agg(F.sum(F.greatest(F.col("c") - F.col("p"), F.lit(0))).cast("long").alias("n_added"),
+                 F.sum(F.greatest(F.col("p") - F.col("c"), F.lit(0))).cast("long").alias("n_removed"),
+                 F.sum(F.least(F.col("p"), F.col("c"))).cast("long").alias("n_unchanged")))
