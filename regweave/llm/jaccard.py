@@ -6,7 +6,7 @@ own transpose. Only blocks of it that can hold a similar pair are worked out:
 * Equal sets are one row of the matrix.
 * Two similar sets share one of their first n-grams, in any order that all documents agree on. The
   order here puts common n-grams last, so that passages which many documents quote make few pairs.
-  It comes from a table of counts of fixed size; its errors cost time, never a pair.
+  It comes from a table of counts of fixed size, whose errors cost time, never a pair.
 * Shared n-grams among the first ones are summed for each pair, and pairs that can't reach the
   needed overlap, given both sizes, are discarded. The others are compared in full.
 * Each n-gram first pairs its documents with the least of them. Then only pairs between different
@@ -16,6 +16,7 @@ own transpose. Only blocks of it that can hold a similar pair are worked out:
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,27 +29,40 @@ from regweave.llm.words import chunks, shingle_sets
 from regweave.operators.clusters import connected_components
 from regweave.session import stored
 
-COUNT_CELLS = 1 << 22
+COUNT_CELLS = 1 << 24
+_BLOCK = 1 << 14
 
 
 def _common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
-    """For each cell of n-gram hashes, how common its n-grams are: 0, or the bits of their count."""
+    """One bit for each cell of n-gram hashes: whether far more documents than usual have one of its n-grams."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros(COUNT_CELLS, np.int64), 0
+        seen = np.zeros(COUNT_CELLS, np.uint32)
         for batch in batches:
             for texts in chunks(batch.column(0)):
-                cells = np.concatenate([*shingle_sets(texts, words)]) & np.uint64(COUNT_CELLS - 1)
-                seen += np.bincount(cells.astype(np.int64), minlength=COUNT_CELLS)
-                total += len(cells)
-        hot = np.flatnonzero(seen >= 8 + 4 * total // COUNT_CELLS)
-        yield pa.RecordBatch.from_arrays([pa.array(hot), pa.array(seen[hot])], ["cell", "n"])
+                np.add.at(seen, _cell(np.concatenate([*shingle_sets(texts, words)])), 1)
+        blocks = [zlib.compress(block.tobytes(), 1) for block in seen.reshape(-1, _BLOCK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks)], ["block", "counts"])
 
-    rows = (docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-            .toPandas())  # no more rows than cells
-    level = np.zeros(COUNT_CELLS, np.uint8)
-    level[rows["cell"].to_numpy(np.int64)] = np.log2(rows["n"].to_numpy(np.float64)).astype(np.uint8) + 1
-    return level
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                counts = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
+                total[block] = total.get(block, 0) + counts.astype(np.int64)
+        marks = [np.packbits(n > 8 + n.mean() + 5 * np.sqrt(n.mean())).tobytes() for n in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(marks, pa.binary())], ["block", "marks"])
+
+    rows = (docs.select("text").mapInArrow(count, "block int, counts binary").repartition("block")
+            .mapInArrow(add, "block int, marks binary").collect())  # COUNT_CELLS bits in all
+    common = np.zeros((COUNT_CELLS // _BLOCK, _BLOCK // 8), np.uint8)
+    for row in rows:
+        common[row["block"]] = np.frombuffer(row["marks"], np.uint8)
+    return common.reshape(-1)
+
+
+def _cell(ngrams: np.ndarray) -> np.ndarray:
+    return (ngrams & np.uint64(COUNT_CELLS - 1)).astype(np.int64)
 
 
 def _prefix(size: Column, percent: int) -> Column:
@@ -58,7 +72,7 @@ def _prefix(size: Column, percent: int) -> Column:
 
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Each row's id, set size, digest of its set (null if empty) and first n-grams in common order."""
-    level = docs.sparkSession.sparkContext.broadcast(_common_ngrams(docs, words))
+    marks = docs.sparkSession.sparkContext.broadcast(_common_ngrams(docs, words))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,8 +82,9 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     n = len(found)
                     sizes.append(n)
                     digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
-                    common = level.value[(found & np.uint64(COUNT_CELLS - 1)).astype(np.int64)].astype(np.uint64)
-                    ranked = (common << np.uint64(56)) | (found >> np.uint64(8))
+                    cells = _cell(found)
+                    common = (marks.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & np.uint8(1)
+                    ranked = (common.astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
                     first = n - -(-n * percent // 100) + 1 if n else 0
                     firsts.append(np.sort(np.partition(ranked, first - 1)[:first] if n else ranked).view(np.int64))
                 bounds = np.concatenate(([0], np.cumsum([len(f) for f in firsts]))).astype(np.int32)

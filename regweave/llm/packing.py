@@ -14,10 +14,13 @@ Pieces are numbered in order of length across the cluster and look up their plac
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +33,31 @@ from regweave.operators.ordering import number_rows
 from regweave.session import stored
 
 GROUPS = 256
-KNOWN_WORDS = 300_000  # a task forgets its words' ids beyond so many
+KNOWN_WORDS = 1_000_000  # a worker forgets its words' ids beyond so many
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts piece by piece, each distinct piece once.
 
-    Right for tokenizers that drop ASCII white space and split there, so that no token depends on a
-    neighbouring word.
+    Right for tokenizers that ignore case, drop ASCII white space, and split there and between letters and
+    marks or digits, so that no token depends on a neighbouring piece. An apostrophe may belong to the letters
+    after it, and so may the marks in the tokenizer's special strings; pieces aren't split next to these.
     """
 
     def __init__(self, model: bytes):
         self.encode = load_encoder(".json", model)
-        self.known: dict[int, list[int]] = {}
+        special = "".join(token["content"] for token in json.loads(model).get("added_tokens", []))
+        self.kinds = np.zeros(256, np.uint8)
+        for code in range(0x21, 0x7F):
+            if chr(code).isalpha():
+                self.kinds[code] = 1
+            elif chr(code) not in "'" + special:
+                self.kinds[code] = 2
+        self.known: dict[int, bytes] = {}  # by hash; bytes, as many small lists slow Python down
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Return all ids in order, and where each text's begin."""
-        words = split_words(texts)
+        words = split_words(texts, fold=True, kinds=self.kinds)
         found, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
@@ -57,10 +68,10 @@ class WordEncoder:
         spelled = [raw[a:b].decode("utf-8", "replace")
                    for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
         for i, ids in zip(new, self.encode(spelled), strict=True):
-            known[keys[i]] = ids
-        lists = [known[key] for key in keys]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter((x for ids in lists for x in ids), np.uint32, int(sizes.sum()))
+            known[keys[i]] = array("I", ids).tobytes()
+        encoded = [known[key] for key in keys]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        flat = np.frombuffer(b"".join(encoded), np.uint32)
         counts = sizes[which]
         ends = np.cumsum(counts)
         begins = (np.cumsum(sizes) - sizes)[which]
@@ -68,6 +79,12 @@ class WordEncoder:
         return out, np.concatenate(([0], ends))[words.firsts]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(model: bytes) -> WordEncoder:
+    """Return this worker's encoder; the tasks that it runs one after another share its known words."""
+    return WordEncoder(model)
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int = 0) -> DataFrame:
     """Encode every whole text, add ``end_id``, and cut what is longer than ``length``.
 
@@ -78,7 +95,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id:
         shipped = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shipped.value)
+        encoder = word_encoder(shipped.value)
         for batch in batches:
             for texts in chunks(batch.column(1)):
                 ids, bounds = encoder.ids(texts)

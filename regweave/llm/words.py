@@ -83,13 +83,20 @@ def chunks(column: pa.Array) -> Iterator[Texts]:
         lo = hi
 
 
-def split_words(texts: Texts, fold: bool = False) -> Words:
-    """Find and hash all words; with ``fold``, A-Z count as a-z."""
+def split_words(texts: Texts, fold: bool = False, kinds: np.ndarray | None = None) -> Words:
+    """Find and hash all words; with ``fold``, A-Z count as a-z.
+
+    ``kinds`` gives each byte value a kind; words are also split where bytes of kinds 1 and 2 meet.
+    """
     data, bounds = texts.data, texts.bounds
     inside = ~_SPACE[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
+    if kinds is not None:
+        own = kinds[data]
+        cuts = np.flatnonzero((own[:-1] ^ own[1:]) == 3)
+        begins[cuts + 1] = stops[cuts] = True
     filled = np.flatnonzero(np.diff(bounds))
     edges = bounds[filled]
     begins[edges] = inside[edges]
