@@ -9,7 +9,7 @@ own transpose. Only blocks of it that can hold a similar pair are worked out:
   It comes from a table of counts of fixed size, whose errors cost time, never a pair.
 * Shared n-grams among the first ones are summed for each pair, and pairs that can't reach the
   needed overlap, given both sizes, are discarded. The others are compared in full.
-* Each n-gram first pairs its documents with the least of them. Then only pairs between different
+* Each n-gram first pairs its documents with the most central of them. Then only pairs between different
   components are made, so that a large group of copies isn't paired with itself.
 """
 
@@ -147,13 +147,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     known = profiles.filter(F.col("id").isNotNull() & F.col("digest").isNotNull())
     copies = stored(known.groupBy("digest").agg(F.min("id").alias("least"), F.count("*").alias("n"))
                     .filter("n > 1").select("digest", "least"), "copies")
-    own = profiles.join(copies, "digest", "left").withColumn("least", F.coalesce("least", "id"))
+    distinct = known.groupBy("digest").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("firsts").alias("firsts"))
 
     of_ngram = Window.partitionBy("ngram")
-    shared = stored(own.filter("id = least").select("id", "size", F.explode("firsts").alias("ngram"))
-                    .withColumn("head", F.min(F.struct("id", "size")).over(of_ngram))
-                    .withColumn("last", F.max("id").over(of_ngram)).filter("head.id != last").drop("last"), "ngrams")
-    star = (shared.filter("id != head.id").groupBy(F.col("head.id").alias("u"), F.col("id").alias("v"))
+    shared = stored(distinct.select("id", "size", F.explode("firsts").alias("ngram"))
+                    .withColumn("n", F.count("*").over(of_ngram)).filter("n > 1"), "ngrams")
+    # Of many near copies, the one whose n-grams most others have is the likeliest to be similar to all.
+    central = shared.groupBy("id").agg((F.sum("n") / _prefix(F.first("size"), percent)).alias("rank"))
+    shared = stored(shared.drop("n").join(central, "id").withColumn("head", F.max(F.struct("rank", "id", "size")).over(of_ngram))
+                    .drop("rank"), "ngrams")
+    star = (shared.filter("id != head.id").groupBy(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v"))
             .agg(F.count("*").alias("shared"), F.first("head.size").alias("size_u"), F.first("size").alias("size_v"))
             .filter(_may_link(F.col("shared"), F.col("size_u"), F.col("size_v"), percent)).select("u", "v"))
     star = stored(star, "pairs")
@@ -176,6 +179,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     more = stored(_verified(between, docs, words, percent), "links")
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more)), "components")
+    own = profiles.select("id", "size", "digest").join(copies, "digest", "left").withColumn("least", F.coalesce("least", "id"))
     return (own.join(groups, F.col("least") == F.col("node"), "left")
             .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
                     F.coalesce("component", "least").alias("component_id")))
