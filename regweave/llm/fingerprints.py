@@ -75,27 +75,29 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:
+            id_type = batch.schema.field(0).type
             ids, rows, texts, parts, firsts = [], [], [], [], []
             for i, (text, part) in enumerate(zip(batch.column(1), batch.column(2).to_pylist(), strict=True)):
                 text = text.as_py()
                 own = fingerprint(text)
-                if before is None:
-                    ids.append(None), rows.append((None,) * 6), texts.append(text), parts.append(part), firsts.append(True)
-                else:
-                    ids.append(before[0]), rows.append(_compare(before[1], before[2], text, own))
-                    texts.append(None), parts.append(part), firsts.append(False)
+                first = before is None
+                ids.append(None if first else before[0])
+                rows.append((None,) * 6 if first else _compare(before[1], before[2], text, own))
+                texts.append(text if first else None)
+                parts.append(part)
+                firsts.append(first)
                 before = (batch.column(0)[i].as_py(), text, own, part)
-            yield table(ids, rows, texts, parts, firsts)
+            yield table(pa.array(ids, id_type), rows, texts, parts, firsts)
         if before is not None:
-            yield table([before[0]], [(None,) * 6], [before[1]], [before[3]], [False])
+            yield table(pa.array([before[0]], id_type), [(None,) * 6], [before[1]], [before[3]], [False])
 
     arrow = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}
     types = [arrow[column.split()[1]] for column in _RESULT.split(", ")]
 
-    def table(ids: list, rows: list, texts: list, parts: list, firsts: list) -> pa.RecordBatch:
+    def table(ids: pa.Array, rows: list, texts: list, parts: list, firsts: list) -> pa.RecordBatch:
         columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids), *columns, pa.array(texts, pa.string()), pa.array(parts, pa.int32()), pa.array(firsts)],
+            [ids, *columns, pa.array(texts, pa.string()), pa.array(parts, pa.int32()), pa.array(firsts)],
             ["doc_id", *_NAMES, "edge", "part", "is_first"])
 
     order = [F.col("doc_id").desc_nulls_last(), F.xxhash64("text")]
@@ -119,7 +121,7 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
             for i in range(len(batch)):
                 text, after = batch.column(1)[i].as_py(), batch.column(2)[i].as_py()
                 row = _compare(text, fingerprint(text), after, fingerprint(after))
-                yield table([batch.column(0)[i].as_py()], [row], [None], [0], [False]).select(["doc_id", *_NAMES])
+                yield table(batch.column(0).slice(i, 1), [row], [None], [0], [False]).select(["doc_id", *_NAMES])
 
     return (rows.filter("edge is null").select("doc_id", *_NAMES)
             .unionByName(pairs.mapInArrow(join_edges, f"doc_id {kind}, {_RESULT}")))
