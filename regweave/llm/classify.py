@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_PART = 1 << 19
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
@@ -31,11 +33,18 @@ class SparseRows:
     value: np.ndarray
     shape: tuple[int, int]
 
+    def _sum(self, into: np.ndarray, of: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        out = np.zeros(size)
+        for lo in range(0, len(self.value), _PART):  # in parts, to hold no second copy of the matrix
+            part = slice(lo, lo + _PART)
+            out += np.bincount(into[part], self.value[part] * weights[of[part]], size)
+        return out
+
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, self.value * weights[self.column], self.shape[0])
+        return self._sum(self.row, self.column, weights, self.shape[0])
 
     def transposed_times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.column, self.value * weights[self.row], self.shape[1])
+        return self._sum(self.column, self.row, weights, self.shape[1])
 
 
 def fit_sparse(x: SparseRows, y: np.ndarray, penalty: float = 1e-4, steps: int = 150,

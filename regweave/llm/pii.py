@@ -163,7 +163,7 @@ def train_spans(docs: DataFrame, limit: int = 1000) -> SpanModel:
     x, y = np.array(sample["x"].to_pylist(), float), np.array(sample["good"].to_pylist(), float)
     if len(np.unique(y)) < 2:
         return SpanModel(BoostedTrees(), 1.0, -40.0, (1.0,) * len(KINDS))
-    held = np.arange(len(x)) % 4 == 3
+    held = np.random.default_rng(len(x)).random(len(x)) < 0.25
     trees = BoostedTrees.fit(x[~held], y[~held])
     scores = trees.score(x[held])
     slope, intercept = fit_dense(scores[:, None], y[held])

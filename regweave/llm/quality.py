@@ -93,9 +93,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, limit: int = 2500) -> Qual
 
     def matrix(chosen: np.ndarray) -> SparseRows:
         at = np.flatnonzero(chosen)
-        return SparseRows(np.repeat(np.arange(len(at)), [len(cells[i]) for i in at]),
+        return SparseRows(np.repeat(np.arange(len(at), dtype=np.int32), [len(cells[i]) for i in at]),
                           np.concatenate([cells[i] for i in at] or [np.zeros(0, np.int32)]),
-                          np.concatenate([shares[i] for i in at] or [np.zeros(0)]) * _SCALE, (len(at), CELLS))
+                          np.concatenate([shares[i] for i in at] or [np.zeros(0, np.float32)]) * np.float32(_SCALE),
+                          (len(at), CELLS))
 
     weights, _ = fit_sparse(matrix(fitted), y[fitted])
     slope, intercept = fit_dense(matrix(~fitted).times(weights)[:, None], y[~fitted])
