@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +20,13 @@ MICROS_PER_YEAR = 31_556_952_000_000
 
 
 def parse_timestamp(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """Trimmed text to a timestamp in the first layout that reads it strictly; junk gives null."""
+    """Trimmed text to a timestamp in the first layout that reads it strictly; junk gives null.
+
+    Texts are taken as UTC whatever the session's time zone, and have as many digits as their layout.
+    """
     text = strip(as_col(c).cast("string"))
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.when(text.rlike(r"\A" + re.sub("[A-Za-z]", "[0-9]", f) + r"\z"),
+                               F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f + "X"))) for f in formats])
 
 
 def years_between(later: Column | str, earlier: Column | str, digits: int = 1) -> Column:

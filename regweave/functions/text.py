@@ -61,8 +61,16 @@ def format_id(n: Column | str, prefix: str, width: int = 6) -> Column:
     return F.when(num.isNotNull(), F.concat(F.lit(prefix), F.format_string(f"%0{width}d", num)))
 
 
+def format_digits(c: Column | str, prefix: str, width: int = 6) -> Column:
+    """``prefix`` + a text of digits without leading zeros, padded to ``width``; other text gives null."""
+    col = as_col(c)
+    digits = F.regexp_replace(col, "^0+(?=[0-9])", "")
+    padded = F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
+    return F.when(col.rlike(r"\A[0-9]+\z"), F.concat(F.lit(prefix), padded))
+
+
 def id_number(c: Column | str, prefix: str) -> Column:
     """The integer after ``prefix`` when the value is ``prefix`` followed only by digits, else null."""
     col = as_col(c)
-    pattern = "^\\Q" + prefix + "\\E([0-9]+)$"
+    pattern = "^\\Q" + prefix + "\\E([0-9]+)\\z"
     return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, 1).try_cast("long"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from regweave.functions.codes import decode, derive_code, flag_by_prefix, status_from_presence
 from regweave.functions.dates import parse_timestamp, stamp_version
 from regweave.functions.numbers import days_to_years, parse_decimal, round_half_even
-from regweave.functions.text import format_id, null_sentinel, prefixed_id
+from regweave.functions.text import format_digits, null_sentinel, prefixed_id
 from regweave.jobs import _sql
 from regweave.jobs._inputs import DEFAULT_RUN_DATE, core_patients, registry_spec, table
 from regweave.operators.columns import (conform, exclude_value, rename_columns, select_listed, stack, strip_all,
@@ -305,8 +305,7 @@ GERM_CELL_RECORD_IDS_SQL = "SELECT PatientID, 'REG_GCT_' || PatientID AS source_
 def germ_cell_formatted_ids(spark: SparkSession, root: str) -> DataFrame:
     """Germ-cell patient numbers formatted as registry IDs: prefix plus at least six digits."""
     df = table(spark, root, "gct_patient")
-    number = F.when(F.col("PatientID").rlike("^[0-9]+$"), F.col("PatientID").try_cast("long"))
-    return df.select("PatientID", format_id(number, "REG_P").alias("formatted_id"))
+    return df.select("PatientID", format_digits("PatientID", "REG_P").alias("formatted_id"))
 
 
 GERM_CELL_FORMATTED_IDS_SQL = f"""

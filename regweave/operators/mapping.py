@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rules per column compiled into a literal map; more are applied through a join.
 MAX_LITERAL_RULES = 10_000
-# Lookup keys that may be broadcast to every task.
-BROADCAST_LOOKUP_KEYS = 1_000_000
 
 
 @dataclass
@@ -29,23 +28,12 @@ class CrosswalkRules:
     rules: DataFrame | None = None  # the source's rule rows, for the join path
 
 
-_RULE_CACHE: dict[tuple[int, str], CrosswalkRules] = {}
-
-
 def crosswalk_rules(crosswalk: DataFrame, source_name: str) -> CrosswalkRules:
     """Read one source's rules. The highest ``line_no`` wins among rules for the same
     (column, value); a column's destination name is that of its highest-numbered rule.
 
-    Rules with a null source value only rename. Replacements never chain. The crosswalk is
-    fixed metadata, so rules read once for a given crosswalk plan are reused.
+    Rules with a null source value only rename. Replacements never chain.
     """
-    key = (crosswalk.semanticHash(), source_name)
-    if key not in _RULE_CACHE:
-        _RULE_CACHE[key] = _read_rules(crosswalk, source_name)
-    return _RULE_CACHE[key]
-
-
-def _read_rules(crosswalk: DataFrame, source_name: str) -> CrosswalkRules:
     rows = crosswalk.filter(F.col("source_name") == source_name)
     names = (rows.groupBy("source_var_name")
              .agg(F.max_by("destination_var_name", "line_no").alias("dest"),
@@ -122,18 +110,14 @@ def reduce_lookup(lookup: DataFrame, key: str, value: str, order: str | None = N
 
 
 def lookup_replace(df: DataFrame, col: str, lookup: DataFrame, key: str, value: str,
-                   order: str | None = None, out_col: str | None = None,
-                   small: bool | None = None) -> DataFrame:
+                   order: str | None = None, out_col: str | None = None) -> DataFrame:
     """Replace ``col`` through a lookup keyed on it; keys the lookup lacks (and null) give null.
 
     The lookup is first reduced to one value per key (highest ``order`` wins), so repeated
-    lookup keys never add rows. It is broadcast when its key count is within a checked bound;
-    ``small=True`` declares a metadata lookup of fixed size and skips the count.
+    lookup keys never add rows. Spark broadcasts it if its measured size allows.
     """
     reduced = reduce_lookup(lookup, key, value, order).select(
         F.col(key).alias("_lk_key"), F.col(value).alias("_lk_value"))
-    if small or (small is None and reduced.count() <= BROADCAST_LOOKUP_KEYS):
-        reduced = F.broadcast(reduced)
     joined = df.join(reduced, df[f"`{col}`"] == reduced["_lk_key"], "left")
     return _put(joined, df.columns, out_col or col, F.col("_lk_value"))
 
@@ -204,6 +188,8 @@ def recode_crosswalk_by(df: DataFrame, selector: str, rules_by_value: Mapping[st
         for src, dest in rules.renames.items():
             if renames.setdefault(src, dest) != dest:
                 raise ValueError(f"column {src!r} is renamed to both {renames[src]!r} and {dest!r}")
+    if any(r.renames and not r.values for r in rules_by_value.values()):
+        return _join_recode_by(df, selector, rules_by_value, renames)
     cols = []
     for c in df.columns:
         col = F.col(f"`{c}`")
@@ -215,3 +201,23 @@ def recode_crosswalk_by(df: DataFrame, selector: str, rules_by_value: Mapping[st
                         else expr.when(F.col(selector) == F.lit(value), branch))
         cols.append((expr.otherwise(col) if expr is not None else col).alias(renames.get(c, c)))
     return df.select(*cols)
+
+
+def _join_recode_by(df: DataFrame, selector: str, rules_by_value: Mapping[str, CrosswalkRules],
+                    renames: Mapping[str, str]) -> DataFrame:
+    """Join path of ``recode_crosswalk_by``: one left join per column, on the row's source and value."""
+    reduced = reduce(DataFrame.unionByName, [
+        rules.rules.filter(F.col("source_var_value").isNotNull()).groupBy("source_var_name", "source_var_value")
+        .agg(F.max_by("destination_var_value", "line_no").alias("dest")).withColumn("chosen_by", F.lit(value))
+        for value, rules in rules_by_value.items()])
+    out, cols = df, []
+    for i, c in enumerate(df.columns):
+        col = F.col(f"`{c}`")
+        if c in renames:
+            side = reduced.filter(F.col("source_var_name") == c).select(
+                F.col("chosen_by").alias(f"_cw_by{i}"), F.col("source_var_value").alias(f"_cw_key{i}"),
+                F.col("dest").alias(f"_cw_val{i}"))
+            out = out.join(side, (F.col(f"`{selector}`") == F.col(f"_cw_by{i}")) & (col == F.col(f"_cw_key{i}")), "left")
+            col = F.when(F.col(f"_cw_key{i}").isNotNull(), F.col(f"_cw_val{i}")).otherwise(col)
+        cols.append(col.alias(renames.get(c, c)))
+    return out.select(*cols)

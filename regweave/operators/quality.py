@@ -171,8 +171,8 @@ def approx_profile(df: DataFrame, group: str, lg_k: int = 14) -> DataFrame:
     aggs = []
     for i, c in enumerate(columns):
         col = F.col(f"`{c}`")
-        dtype = df.schema[c].dataType
-        sketched = col if isinstance(dtype, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)) else col.cast("string")
+        # The sketch skips empty strings, so every value gets a character in front.
+        sketched = F.concat(F.lit("="), col.cast("string"))
         aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
         aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(sketched, lg_k)).alias(f"d{i}"))
     wide = df.groupBy(group).agg(*aggs)

@@ -10,19 +10,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_TABLES: dict[tuple[str, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root``; filters and projections are pushed into the scan.
-
-    Input tables do not change during a run, so the scan (and its schema lookup) is made once
-    per session and path and reused by every job that reads the table.
-    """
-    key = (spark.sparkContext.applicationId, table_path(root, name))
-    if key not in _TABLES:
-        _TABLES[key] = spark.read.parquet(key[1])
-    return _TABLES[key]
+    """Read table ``name`` from ``root`` as it is now; filters and projections are pushed into the scan."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_with_folder(spark: SparkSession, path: str, folder_col: str = "data_version") -> DataFrame:
@@ -31,11 +21,8 @@ def read_with_folder(spark: SparkSession, path: str, folder_col: str = "data_ver
     The name comes from the scan's hidden ``_metadata.file_path``; URL escapes are decoded, so
     the value is the folder name as written.
     """
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _TABLES:
-        _TABLES[key] = spark.read.parquet(path)
-    df = _TABLES[key]
+    df = spark.read.parquet(path)
     parts = F.split(F.col("_metadata.file_path"), "/")
     folder = F.element_at(parts, -2)
     return df.select(*[F.col(f"`{c}`") for c in df.columns],
-                     F.url_decode(folder).alias(folder_col))
+                     F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias(folder_col))
