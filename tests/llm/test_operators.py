@@ -59,7 +59,7 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert sum(targets.values()) == pytest.approx(1.5 * total)
 
 
-def test_token_counts_come_from_the_cache(spark, monkeypatch):
+def test_token_counts_come_from_the_cache(spark):
     docs = spark.createDataFrame([(1, "Hello  <s> world"), (2, None), (3, "Hello  <s> world"), (4, "x" * 5000)], "doc_id long, text string")
     path, cache = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), scratch_folder(spark, "counts")
     from sentencepiece import SentencePieceProcessor
