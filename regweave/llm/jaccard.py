@@ -9,8 +9,10 @@ own transpose. Only blocks of it that can hold a similar pair are worked out:
   It comes from a table of counts of fixed size, whose errors cost time, never a pair.
 * Shared n-grams among the first ones are summed for each pair, and pairs that can't reach the
   needed overlap, given both sizes, are discarded. The others are compared in full.
-* Each n-gram first pairs its documents with the most central of them. Then only pairs between different
-  components are made, so that a large group of copies isn't paired with itself.
+* Each n-gram first pairs its documents with the most central of them, which finds most groups.
+* Between groups, first only their centres are compared. Jaccard distance obeys the triangle inequality, so
+  documents are compared with those of another group only where the distance of the centres allows a
+  link. A large group of copies is thus paired neither with itself nor with all that quotes it.
 """
 
 from __future__ import annotations
@@ -97,15 +99,21 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                                                     "size long, digest binary, firsts array<long>")
 
 
-def _may_link(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
-    """Whether sets that share so many first n-grams can be similar: the rest of either may be shared too."""
-    rest = F.greatest(size_a - _prefix(size_a, percent), size_b - _prefix(size_b, percent))
-    return (((100 + percent) * (shared + rest) >= percent * (size_a + size_b))
-            & (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)))
+def _may_link(shared: Column, a: tuple[Column, Column], b: tuple[Column, Column], percent: int) -> Column:
+    """Whether sets that share so many first n-grams can be similar: the rest of either may be shared too.
 
+    ``a`` and ``b`` are the least and greatest size of the sets on each side.
+    """
+    rest = F.greatest(*[most - _prefix(most, percent) for _, most in (a, b)])
+    return ((100 + percent) * (shared + rest) >= percent * (a[0] + b[0])) & _sizes_fit(a, b, percent)
+
+
+def _sizes_fit(a: tuple[Column, Column], b: tuple[Column, Column], percent: int) -> Column:
+    return (100 * a[1] >= percent * b[0]) & (100 * b[1] >= percent * a[0])
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Keep the pairs ``(u, v)`` whose whole sets are similar."""
+
+def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the whole sets of each pair ``(u, v)``: adds their Jaccard ``distance`` and whether they are ``similar``."""
     wanted = id_filter(pairs.select(F.explode(F.array("u", "v")).alias("id")))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,18 +128,46 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     sets = (docs.select(F.col("doc_id").alias("id"), "text").withColumn("cell", id_cell("id"))
             .mapInArrow(whole_sets, f"id {kind}, ngrams binary"))
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            distances, similar = [], []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                shared = len(a) + len(b) - len(np.unique(np.concatenate((a, b))))
-                keep.append((100 + percent) * shared >= percent * (len(a) + len(b)))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                united = len(np.unique(np.concatenate((a, b))))
+                shared = len(a) + len(b) - united
+                distances.append(1 - shared / united)
+                similar.append(100 * shared >= percent * united)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(distances, pa.float64()),
+                                              pa.array(similar, pa.bool_())], ["u", "v", "distance", "similar"])
 
     return (pairs.join(sets.select(F.col("id").alias("u"), F.col("ngrams").alias("a")), "u")
             .join(sets.select(F.col("id").alias("v"), F.col("ngrams").alias("b")), "v")
-            .select("u", "v", "a", "b").mapInArrow(similar, f"u {kind}, v {kind}"))
+            .select("u", "v", "a", "b").mapInArrow(compare, f"u {kind}, v {kind}, distance double, similar boolean"))
+
+
+def _centres(links: DataFrame) -> DataFrame:
+    """Give each linked document (``node``) a ``centre``, itself or the neighbour with most links, and its distance as ``radius``."""
+    ends = links.select("u", "v", "distance").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"), "distance"))
+    degrees = ends.groupBy("u").agg(F.count("*").alias("degree"))
+    best = (ends.join(degrees.withColumnRenamed("u", "v"), "v")
+            .groupBy("u").agg(F.max(F.struct("degree", "v", "distance")).alias("best")))
+    own = F.struct("degree", F.col("u").alias("v"), F.lit(0.0).alias("distance"))
+    return (best.join(degrees, "u").withColumn("best", F.greatest("best", own))
+            .select(F.col("u").alias("node"), F.col("best.v").alias("centre"), F.col("best.distance").alias("radius")))
+
+
+def _reach(a: Column, b: Column, percent: int) -> Column:
+    """How far apart the centres of two similar documents can be that lie ``a`` and ``b`` from them."""
+    return a + b + (1 - percent / 100 + 1e-9)
+
+
+def _meetings(blocks: DataFrame, percent: int) -> DataFrame:
+    """Pair the centres ``(u, v)`` of different components that have documents with the same first n-gram."""
+    a, b = (blocks.select("ngram", F.col("centre").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("component", "least", "most", "radius")])
+            for s in "uv")
+    return (a.join(b, "ngram").filter((F.col("u") < F.col("v")) & (F.col("component_u") != F.col("component_v"))
+                                      & _sizes_fit(*[(F.col(f"least_{s}"), F.col(f"most_{s}")) for s in "uv"], percent))
+            .withColumn("reach", _reach(F.col("radius_u"), F.col("radius_v"), percent)))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -158,27 +194,43 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
                     .drop("rank"), "ngrams")
     star = (shared.filter("id != head.id").groupBy(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v"))
             .agg(F.count("*").alias("shared"), F.first("head.size").alias("size_u"), F.first("size").alias("size_v"))
-            .filter(_may_link(F.col("shared"), F.col("size_u"), F.col("size_v"), percent)).select("u", "v"))
-    star = stored(star, "pairs")
-    links = stored(_verified(star, docs, words, percent), "links")
-
+            .filter(_may_link(F.col("shared"), *[(F.col(c), F.col(c)) for c in ("size_u", "size_v")], percent)).select("u", "v"))
+    links = stored(_compared(stored(star, "pairs"), docs, words, percent).filter("similar"), "links")
     groups = stored(connected_components(links), "components")
-    placed = (shared.select("id", "size", "ngram").join(groups, F.col("id") == F.col("node"), "left")
-              .withColumn("component", F.coalesce("component", "id")).drop("node")
+
+    placed = (shared.select("id", "size", "ngram").join(groups.join(_centres(links), "node"), F.col("id") == F.col("node"), "left")
+              .select("id", "size", "ngram", F.coalesce("component", "id").alias("component"), F.coalesce("centre", "id").alias("centre"),
+                      F.coalesce("radius", F.lit(0.0)).alias("radius"))
               .withColumn("low", F.min("component").over(of_ngram)).withColumn("high", F.max("component").over(of_ngram))
               .filter("low != high").drop("low", "high"))
     placed = stored(placed, "between")
-    a, b = placed.alias("a"), placed.alias("b")
-    fits = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
-    between = (a.join(b, (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.id") < F.col("b.id"))
-                      & (F.col("a.component") != F.col("b.component")) & fits)
-               .groupBy(F.col("a.id").alias("u"), F.col("b.id").alias("v"))
-               .agg(F.count("*").alias("shared"), F.first("a.size").alias("size_u"), F.first("b.size").alias("size_v"))
-               .filter(_may_link(F.col("shared"), F.col("size_u"), F.col("size_v"), percent)).select("u", "v"))
-    between = stored(between.join(star, ["u", "v"], "left_anti"), "pairs")
-    more = stored(_verified(between, docs, words, percent), "links")
-    if not more.isEmpty():
-        groups = stored(connected_components(links.unionByName(more)), "components")
+    blocks = stored(placed.groupBy("ngram", "centre", "component").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max("radius").alias("radius")), "blocks")
+    meet = _meetings(blocks, percent)
+    near = (meet.groupBy("u", "v").agg(F.count("*").alias("shared"), F.max("reach").alias("reach"),
+                                       *[F.min(c).alias(c) for c in ("least_u", "least_v")],
+                                       *[F.max(c).alias(c) for c in ("most_u", "most_v")])
+            .filter(_may_link(F.col("shared"), *[(F.col(f"least_{c}"), F.col(f"most_{c}")) for c in "uv"], percent)))
+    near = stored(near.select("u", "v", "reach"), "pairs")
+    near = stored(_compared(near.select("u", "v"), docs, words, percent).join(near, ["u", "v"])
+                  .filter(F.col("similar") | (F.col("distance") <= F.col("reach"))), "centres")
+    links = links.select("u", "v").unionByName(near.filter("similar").select("u", "v"))
+
+    # Members of two groups are compared only if the distance of the centres leaves them a chance.
+    far = stored(near.filter("not similar").select("u", "v", "distance"), "far")
+    if not far.isEmpty():
+        a, b = (placed.select("ngram", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "radius")], F.col("centre").alias(s)) for s in "uv")
+        between = (meet.select("ngram", "u", "v").join(far, ["u", "v"]).join(a, ["ngram", "u"])
+                   .filter(F.col("distance") <= _reach(F.col("radius_u"), F.lit(1.0), percent))
+                   .join(b, ["ngram", "v"])
+                   .filter((F.col("distance") <= _reach(F.col("radius_u"), F.col("radius_v"), percent))
+                           & _sizes_fit(*[(F.col(f"size_{s}"), F.col(f"size_{s}")) for s in "uv"], percent))
+                   .groupBy("id_u", "id_v").agg(F.count("*").alias("shared"), F.first("size_u").alias("size_u"), F.first("size_v").alias("size_v"))
+                   .filter(_may_link(F.col("shared"), *[(F.col(c), F.col(c)) for c in ("size_u", "size_v")], percent))
+                   .select(F.col("id_u").alias("u"), F.col("id_v").alias("v")))
+        more = _compared(stored(between, "pairs"), docs, words, percent).filter("similar")
+        links = links.unionByName(more.select("u", "v"))
+    groups = stored(connected_components(stored(links, "links")), "components")
     own = profiles.select("id", "size", "digest").join(copies, "digest", "left").withColumn("least", F.coalesce("least", "id"))
     return (own.join(groups, F.col("least") == F.col("node"), "left")
             .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
