@@ -50,16 +50,18 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 def start_image_counts(spark: SparkSession, manifest_folder: str, result_path: str, checkpoint_path: str,
                        file_glob: str = "*.parquet", files_per_batch: int = 100, available_now: bool = True):
-    """Start the streaming count over Parquet manifest files arriving in ``manifest_folder``.
+    """Start the streaming count over Parquet manifests arriving in ``manifest_folder``.
+
+    ``file_glob`` picks manifests by name; each is a file or a table folder of part files.
 
     One row of state is kept per collection and patient; unless the session names a state store,
     the RocksDB store is used so that state lives off the JVM heap and checkpoints incrementally.
     """
     if not spark.conf.get(STATE_STORE, None):
         spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(manifest_folder).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(manifest_folder))
+    manifests = f"{manifest_folder.rstrip('/')}/{file_glob}"
+    schema = spark.read.parquet(manifests).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(manifests)
     writer = (image_counts(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(_upsert_batch(result_path)))

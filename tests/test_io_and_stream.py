@@ -67,6 +67,17 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf0001):
     shutil.rmtree(work)
 
 
+def test_stream_reads_a_manifest_stored_as_a_folder(spark, sf0001):
+    from regweave.streaming.image_counts import image_counts, image_counts_from_folder
+    root = Path(tempfile.mkdtemp(prefix="regweave-stream-"))
+    manifest = spark.read.parquet(str(sf0001 / "pathology_image.parquet"))
+    manifest.repartition(3).write.parquet(str(root / "pathology_image.parquet"))
+    manifest.limit(1).write.parquet(str(root / "other.parquet"))
+    got = image_counts_from_folder(spark, str(root))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, image_counts(manifest).collect()), key=str)
+    shutil.rmtree(root)
+
+
 def test_registry_plan_has_no_python_udfs(spark, sf0001):
     plan = registry.merged_registry(spark, str(sf0001))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
