@@ -170,6 +170,30 @@ def _meetings(blocks: DataFrame, percent: int) -> DataFrame:
             .withColumn("reach", _reach(F.col("radius_u"), F.col("radius_v"), percent)))
 
 
+def _possible_members(far: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(u, v)`` of documents around two centres of ``far`` (``u``, ``v``, ``distance``) that may be similar.
+
+    Each pair's shared n-grams are counted inside the join, so no row is made for each of them.
+    """
+    wanted = far.select(F.explode(F.array("u", "v")).alias("centre")).distinct()
+    members = stored(placed.join(wanted, "centre", "left_semi").groupBy("id", "centre", "size", "radius")
+                     .agg(F.collect_list("ngram").alias("ngrams")), "members")
+    counts = members.groupBy("centre").agg(F.count("*").alias("n"))
+    # The smaller group comes first, as its members are joined with each of its partners before the others.
+    ends = far.join(counts.select(F.col("centre").alias("u"), F.col("n").alias("n_u")), "u")
+    ends = ends.join(counts.select(F.col("centre").alias("v"), F.col("n").alias("n_v")), "v")
+    in_order = F.col("n_u") <= F.col("n_v")
+    ends = ends.select(F.when(in_order, F.col("u")).otherwise(F.col("v")).alias("few"),
+                       F.when(in_order, F.col("v")).otherwise(F.col("u")).alias("many"), "distance")
+    a, b = ends.join(members, F.col("few") == F.col("centre")).drop("centre").alias("a"), members.alias("b")
+    sizes = [(F.col(f"{s}.size"), F.col(f"{s}.size")) for s in "ab"]
+    shared = F.size(F.array_intersect("a.ngrams", "b.ngrams"))
+    return (a.join(b, (F.col("a.many") == F.col("b.centre")) & _sizes_fit(*sizes, percent)
+                   & (F.col("a.distance") <= _reach(F.col("a.radius"), F.col("b.radius"), percent))
+                   & (shared > 0) & _may_link(shared, *sizes, percent))
+            .select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Group documents linked by ``100 * shared >= percent * united`` n-grams, directly or through others.
 
@@ -219,15 +243,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     # Members of two groups are compared only if the distance of the centres leaves them a chance.
     far = stored(near.filter("not similar").select("u", "v", "distance"), "far")
     if not far.isEmpty():
-        a, b = (placed.select("ngram", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "radius")], F.col("centre").alias(s)) for s in "uv")
-        between = (meet.select("ngram", "u", "v").join(far, ["u", "v"]).join(a, ["ngram", "u"])
-                   .filter(F.col("distance") <= _reach(F.col("radius_u"), F.lit(1.0), percent))
-                   .join(b, ["ngram", "v"])
-                   .filter((F.col("distance") <= _reach(F.col("radius_u"), F.col("radius_v"), percent))
-                           & _sizes_fit(*[(F.col(f"size_{s}"), F.col(f"size_{s}")) for s in "uv"], percent))
-                   .groupBy("id_u", "id_v").agg(F.count("*").alias("shared"), F.first("size_u").alias("size_u"), F.first("size_v").alias("size_v"))
-                   .filter(_may_link(F.col("shared"), *[(F.col(c), F.col(c)) for c in ("size_u", "size_v")], percent))
-                   .select(F.col("id_u").alias("u"), F.col("id_v").alias("v")))
+        between = _possible_members(far, placed, percent)
         more = _compared(stored(between, "pairs"), docs, words, percent).filter("similar")
         links = links.unionByName(more.select("u", "v"))
     groups = stored(connected_components(stored(links, "links")), "components")

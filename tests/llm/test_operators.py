@@ -151,6 +151,27 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_link_through_members_far_from_the_centre(spark):
+    rng = random.Random(31)
+    texts = []
+    for chain in range(6):
+        words = [f"w{chain}x{i}" for i in range(700)]
+        starts = [round(i * 24 + rng.uniform(-3, 3)) for i in range(12)]
+        texts += [" ".join(words[max(0, at):max(0, at) + 200]) for at in starts]
+        # Copies of one text, each with a few words of its own at the end.
+        texts += [" ".join(words[100:300 - n] + [f"own{chain}x{n}x{i}" for i in range(n)]) for n in range(1, 34, 3)]
+    rng.shuffle(texts)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = jaccard.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_quality_counts_and_held_out_labels(spark):
     rng = random.Random(7)
     rows = [(i, " ".join(w + ("!!" if i % 3 == 0 else "") for w in prose(rng, 80).split())) for i in range(400)]
