@@ -11,8 +11,9 @@ from pyspark.storagelevel import StorageLevel
 from regweave.jobs import _sql
 from regweave.jobs._inputs import DEFAULT_RUN_DATE, registry_spec
 from regweave.jobs.sources import (CORE_REGISTRY_ROWS_SQL, GERM_CELL_ROWS_SQL, OSTEOSARCOMA_ROWS_SQL,
-                                   RHABDOMYOSARCOMA_ROWS_SQL, core_registry_rows, germ_cell_rows,
-                                   osteosarcoma_rows, rhabdomyosarcoma_rows)
+                                   RHABDOMYOSARCOMA_ROWS_SQL, SOLID_TUMOR_ROWS_SQL, XENOGRAFT_ROWS_SQL,
+                                   core_registry_rows, germ_cell_rows, osteosarcoma_rows, rhabdomyosarcoma_rows,
+                                   solid_tumor_rows, xenograft_rows)
 from regweave.operators.clusters import connected_components
 from regweave.operators.identity import last_id
 from regweave.operators.quality import approx_profile, check_not_null, check_one_to_many, check_one_to_one
@@ -32,6 +33,13 @@ def source_jobs(spark: SparkSession, root: str) -> list[SourceJob]:
     ]
 
 
+def all_source_jobs(spark: SparkSession, root: str) -> list[SourceJob]:
+    """The jobs of a run over all sources: the xenograft source comes before the germ-cell source, the solid tumours last."""
+    *first, followups = source_jobs(spark, root)
+    return [*first, SourceJob("hierarchy", lambda d: xenograft_rows(spark, root, d)), followups,
+            SourceJob("recoded", lambda d: solid_tumor_rows(spark, root, d))]
+
+
 def merged_registry(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The registry built from the four source jobs computed in this session (no store)."""
     spec = registry_spec(spark, root)
@@ -63,6 +71,13 @@ def registry_full_run(spark: SparkSession, root: str, run_date: dt.date = DEFAUL
     return run_registry(spark, out, run_date, source_jobs(spark, root), registry_spec(spark, root))
 
 
+def all_sources_run(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                    output_root: str | None = None) -> DataFrame:
+    """Like :func:`registry_full_run`, with the xenograft and solid-tumour sources as well."""
+    out = output_root or scratch_folder(spark, "registry-run")
+    return run_registry(spark, out, run_date, all_source_jobs(spark, root), registry_spec(spark, root))
+
+
 def continued_source_ids(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The new system patient ID of every later-source key, numbered after the core IDs."""
     spec = registry_spec(spark, root)
@@ -150,13 +165,14 @@ _FOLLOWUP_COLS = {"source_record_id", "source_project_patient_id", "sex", "race"
 _REG_COLS = [c for c, _ in _sql.REGISTRY_COLUMNS]
 _STRIPPED = ", ".join(f"{_sql.strip(c)} AS {c}" if t == "VARCHAR" else c for c, t in _sql.REGISTRY_COLUMNS)
 
-MERGED_REGISTRY_SQL = f"""
+
+def _merge_sql(sources: list[tuple[str, str, set[str]]]) -> str:
+    """The merge of the core rows with later ``sources``: name, SQL and columns of each, in numbering order."""
+    later = " UNION ALL ".join(_later_select(name, i, columns) for i, (name, _, columns) in enumerate(sources, start=1))
+    return f"""
 WITH core AS ({CORE_REGISTRY_ROWS_SQL}),
-flat AS ({OSTEOSARCOMA_ROWS_SQL}),
-cohorts AS ({RHABDOMYOSARCOMA_ROWS_SQL}),
-followups AS ({GERM_CELL_ROWS_SQL}),
-later AS ({_later_select('flat', 1, _FLAT_COLS)} UNION ALL {_later_select('cohorts', 2, _COHORT_COLS)}
-          UNION ALL {_later_select('followups', 3, _FOLLOWUP_COLS)}),
+{', '.join(f'{name} AS ({sql})' for name, sql, _ in sources)},
+later AS ({later}),
 m AS (SELECT coalesce(max(CAST(substr(system_patient_id, 6) AS BIGINT)), 0) AS m FROM core
       WHERE regexp_full_match(system_patient_id, 'REG_P[0-9]+')),
 k AS (SELECT src, source_project_patient_id,
@@ -170,6 +186,16 @@ everything AS (SELECT {', '.join(_REG_COLS)} FROM core UNION ALL SELECT {', '.jo
 SELECT DISTINCT {_STRIPPED} FROM everything
 """
 
+
+_FLAT = ("flat", OSTEOSARCOMA_ROWS_SQL, _FLAT_COLS)
+_COHORTS = ("cohorts", RHABDOMYOSARCOMA_ROWS_SQL, _COHORT_COLS)
+_FOLLOWUPS = ("followups", GERM_CELL_ROWS_SQL, _FOLLOWUP_COLS)
+MERGED_REGISTRY_SQL = _merge_sql([_FLAT, _COHORTS, _FOLLOWUPS])
+ALL_SOURCES_SQL = _merge_sql([
+    _FLAT, _COHORTS, ("hierarchy", XENOGRAFT_ROWS_SQL, _FLAT_COLS - {"age_last_followup", "age_first_event",
+                                                                      "first_event_type", "last_vital_status"}),
+    _FOLLOWUPS, ("recoded", SOLID_TUMOR_ROWS_SQL, _FOLLOWUP_COLS | {"dx_name"})])
+
 _CODED = ["sex", "race", "ethnicity", "last_vital_status", "first_event_type", "dx_vocab", "dx_group", "dx_code",
           "dx_name", "metastasis_diagnosis", "pathimg", "source_project"]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regweave.jobs import _sql
 from regweave.jobs._inputs import DEFAULT_RUN_DATE, core_patients, registry_spec, table
@@ -12,6 +13,8 @@ from regweave.plans.core import core_source
 from regweave.plans.germ_cell import germ_cell_source
 from regweave.plans.osteosarcoma import osteosarcoma_source
 from regweave.plans.rhabdomyosarcoma import cohort_source
+from regweave.plans.solid_tumor import solid_tumor_source
+from regweave.plans.xenograft import xenograft_source
 
 
 def core_registry_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -37,6 +40,23 @@ def germ_cell_rows(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_R
                             table(spark, root, "gct_diagnosis"), table(spark, root, "value_crosswalk"), run_date)
 
 
+def xenograft_rows(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Xenograft patients with their diagnosis group and the images of their samples."""
+    items = table(spark, root, "pdx_material")
+
+    def of_type(kind: str, key: str, parent: str) -> DataFrame:
+        return items.filter(F.col("item_type") == kind).select(F.col("item_id").alias(key), F.col("parent_id").alias(parent))
+
+    return xenograft_source(table(spark, root, "pdx_patient"), of_type("procedure", "sys_procedure_id", "PatientID"),
+                            of_type("sample", "sys_sample_id", "sys_procedure_id"), of_type("image", "image_id", "sys_sample_id"),
+                            table(spark, root, "dx_hierarchy"), run_date)
+
+
+def solid_tumor_rows(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Solid-tumour export numbered into record IDs, recoded, with its diagnosis groups."""
+    return solid_tumor_source(table(spark, root, "solid_clinical"), table(spark, root, "value_crosswalk"), run_date)
+
+
 # Reference SQL (DuckDB) for the source jobs at the default run date; tests compare each job with it.
 _CROSSWALK_RULES = ("SELECT source_name, source_var_name, source_var_value, "
                     "arg_max(destination_var_value, line_no) AS dest FROM value_crosswalk "
@@ -153,3 +173,42 @@ SELECT 'REG_GCT_' || x.PatientID AS source_record_id, x.PatientID AS source_proj
   'reg_v20260305' AS data_version
 FROM x
 """
+
+XENOGRAFT_ROWS_SQL = f"""
+WITH h AS (SELECT * FROM dx_hierarchy WHERE line_no > (SELECT min(line_no) FROM dx_hierarchy)),
+f AS (SELECT level_2, dx_code,
+        {_sql.strip('last_value(level_1 IGNORE NULLS) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)')} AS g
+      FROM h),
+steps AS (SELECT DISTINCT item_type, item_id, parent_id FROM pdx_material),
+n AS (SELECT p.parent_id AS owner, count(*) AS n FROM pdx_material i
+      JOIN steps s ON s.item_type = 'sample' AND s.item_id = i.parent_id
+      JOIN steps p ON p.item_type = 'procedure' AND p.item_id = s.parent_id
+      WHERE i.item_type = 'image' AND p.parent_id IS NOT NULL GROUP BY 1)
+SELECT 'REG_PDX_' || c.PatientID AS source_record_id, c.PatientID AS source_project_patient_id,
+  c.sex, c.race, c.ethnicity, c.age_diagnosis_year AS age_diagnosis, 'Registry local list' AS dx_vocab, f.g AS dx_group,
+  f.dx_code, c.diagnosis_final AS dx_name, c.metastasis_at_diagnosis AS metastasis_diagnosis,
+  CASE WHEN coalesce(n.n, 0) > 0 THEN 'Yes' ELSE 'No' END AS pathimg,
+  CAST(coalesce(n.n, 0) AS BIGINT) AS n_pathimg, 'Xenograft Source' AS source_project, 'reg_v20260305' AS data_version
+FROM pdx_patient c LEFT JOIN f ON f.level_2 = c.diagnosis_final LEFT JOIN n ON n.owner = c.PatientID
+WHERE f.g IS DISTINCT FROM 'Normal tissue/no tumor'
+"""
+
+SOLID_TUMOR_ROWS_SQL = f"""
+WITH e AS (SELECT {", ".join(f"CASE WHEN {c} IN {_sql.TOKENS} THEN NULL ELSE {c} END AS {c}" for c in (
+    "PEDS_ID", "Sex", "Race", "Ethnicity", "Vital_Status", "Age_Primary_Diagnosis", "Histology", "Stage_at_dx"))},
+    row_number() OVER (ORDER BY line_no) AS rn FROM solid_clinical),
+g AS (SELECT source_var_value AS v, arg_max(destination_var_value, line_no) AS grp FROM value_crosswalk
+      WHERE source_name = 'mda_histology' AND source_var_name = 'Histology' AND destination_var_name = 'dx_group'
+        AND source_var_value IS NOT NULL GROUP BY 1)
+SELECT 'REG_MDA' || printf('%06d', rn) AS source_record_id, PEDS_ID AS source_project_patient_id, Sex AS sex,
+  CASE WHEN Race = 'White or Caucasian' THEN 'White' ELSE Race END AS race,
+  CASE Ethnicity WHEN 'non-hispanic' THEN 'Not Hispanic or Latino' WHEN 'Hispanic' THEN 'Hispanic or Latino'
+       WHEN 'Patient refused' THEN 'Unknown' ELSE Ethnicity END AS ethnicity,
+  CAST(NULL AS DOUBLE) AS age_last_followup,
+  CASE WHEN Vital_Status = 'Null' THEN 'Unknown' ELSE Vital_Status END AS last_vital_status,
+  {_sql.decimal('Age_Primary_Diagnosis')} AS age_diagnosis, Histology AS dx_name, g.grp AS dx_group,
+  CASE Stage_at_dx WHEN 'Localized' THEN 'No' WHEN 'Metastatic' THEN 'Yes' END AS metastasis_diagnosis,
+  CAST(NULL AS VARCHAR) AS pathimg, CAST(NULL AS BIGINT) AS n_pathimg,
+  'Solid Tumor Source' AS source_project, 'reg_v20260305' AS data_version
+FROM e LEFT JOIN g ON g.v = e.Histology
+"""

@@ -5,10 +5,9 @@ A global ``row_number()`` over an unpartitioned window runs in one task, and
 
 1. Collapse identical rows (or keys) into ``(key..., weight)`` with a map-side combined
    aggregation, so a key held by a third of all rows becomes one row with a large weight.
-2. Put every distinct key in a bucket that is a monotone function of the key. Bucket bounds are
-   read from a bounded sample of the keys, sorted by Spark itself, and compiled into a binary
-   search of CASE expressions. Per-bucket weight totals (one row per bucket) give each bucket
-   its offset, and a running sum inside the bucket gives each key its start.
+2. Let Spark range-partition the distinct keys and write them once, with their partition's number,
+   to the shared folder. The weights of the partitions before give each partition its offset, and a
+   running sum inside the partition gives each key its start.
 3. Expand each key back into its rows with ``sequence``; a heavy key is first cut into chunks
    that are spread over tasks, so no task expands more than ``chunk_rows`` rows.
 
@@ -17,30 +16,20 @@ The result depends only on the data and the order, never on partitioning or row
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from regweave.functions.text import format_id, id_number
+from regweave.session import stored
 
-# Distinct keys per bucket before another bucket is opened.
-KEYS_PER_BUCKET = 2_000_000
-# Upper bound on buckets; the binary search is log2 of this deep.
-MAX_BUCKETS = 1024
-# Sampled keys per bucket when choosing bounds.
-SAMPLES_PER_BUCKET = 64
 # Largest number of rows one task expands from a single key.
 CHUNK_ROWS = 1 << 20
-# Largest key-to-number table that is broadcast to a join instead of shuffled.
-BROADCAST_KEYS = 1_000_000
 
 _WEIGHT = "_rw_weight"
 _START = "_rw_start"
-_BUCKET = "_rw_bucket"
+_PART = "_rw_part"
 
 
 @dataclass
@@ -49,98 +38,33 @@ class Ranges:
 
     frame: DataFrame  # key columns, _rw_weight, _rw_start
     keys: list[str]
-    n_keys: int
-    total: int
     max_weight: int
 
 
-def _comparable(df: DataFrame, name: str) -> Column:
-    """A column whose order equals the column's sort order and whose values make exact literals."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c)
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.unix_micros(F.to_utc_timestamp(c.cast("timestamp"), "UTC"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c)
-    if isinstance(dtype, (T.StringType, T.NumericType, T.BooleanType, T.BinaryType)):
-        return c
-    raise TypeError(f"cannot order identifiers by column {name!r} of type {dtype.simpleString()}")
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of bounds in ``bounds[lo:hi]`` that are <= key, plus ``lo`` (binary search)."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _bucket_expr(key, bounds, lo, mid)).otherwise(
-        _bucket_expr(key, bounds, mid + 1, hi))
-
-
-def rank_ranges(weighted: DataFrame, keys: list[str], weight: str | None = None, *,
-                keys_per_bucket: int = KEYS_PER_BUCKET, max_buckets: int = MAX_BUCKETS,
-                seed: int = 17) -> Ranges:
+def rank_ranges(weighted: DataFrame, keys: list[str], weight: str | None = None,
+                partitions: int | None = None) -> Ranges:
     """Order distinct keys and give each the total weight of all keys before it.
 
     ``weighted`` holds one row per distinct key (the ``keys`` columns) and an optional weight
-    column (1 per key when omitted). The key table is persisted (memory, then local disk) so the
-    counts, the sample, the bucket totals and the final pass read it once computed; a lost
-    block is recomputed from its lineage, which gives the same rows because the table is an
-    aggregation.
+    column (1 per key when omitted). ``partitions`` is the number of key ranges; by default it is the
+    session's number of shuffle partitions.
     """
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    base = weighted.select(*keys, w.alias(_WEIGHT)).persist(StorageLevel.MEMORY_AND_DISK)
-
-    stats = base.agg(F.count(F.lit(1)).alias("n"), F.sum(_WEIGHT).alias("t"),
-                     F.max(_WEIGHT).alias("m")).first()
-    n_keys, total, max_weight = int(stats["n"]), int(stats["t"] or 0), int(stats["m"] or 0)
-
-    n_buckets = max(1, min(max_buckets, math.ceil(n_keys / keys_per_bucket)))
-    comparable = [_comparable(base, k).alias(k) for k in keys]
-    cmp_types = base.select(*comparable).schema
-    key_struct = F.struct(*comparable)
-
-    if n_buckets > 1:
-        fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / n_keys)
-        sample = (base.select(*comparable).sample(False, fraction, seed)
-                  .orderBy(*[F.col(k).asc_nulls_first() for k in keys]).collect())
-        picks = []
-        for i in range(1, n_buckets):
-            pos = (len(sample) * i) // n_buckets
-            if 0 < pos < len(sample) and (not picks or picks[-1] != sample[pos]):
-                picks.append(sample[pos])
-        bounds = [F.struct(*[_literal(row[f.name], f.dataType).alias(f.name) for f in cmp_types])
-                  for row in picks]
-        bucket = _bucket_expr(key_struct, bounds, 0, len(bounds))
-    else:
-        # Every key fits one bucket: at most keys_per_bucket rows reach the single window task.
-        bucket = F.lit(0)
-
-    with_bucket = base.withColumn(_BUCKET, bucket)
-    if n_buckets > 1:
-        totals = dict(with_bucket.groupBy(_BUCKET).agg(F.sum(_WEIGHT).alias("t")).collect())
-        offsets, running = [], 0
-        for b in range(max(totals, default=0) + 1):
-            offsets.append(running)
-            running += int(totals.get(b, 0))
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_BUCKET) + 1)
-    else:
-        offset = F.lit(0).cast("long")
-
     order = [F.col(k).asc_nulls_first() for k in keys]
-    within = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    frame = with_bucket.select(
-        *keys, _WEIGHT,
-        (offset + F.sum(_WEIGHT).over(within) - F.col(_WEIGHT)).alias(_START))
-    return Ranges(frame, list(keys), n_keys, total, max_weight)
+    base = weighted.select(*keys, w.alias(_WEIGHT))
+    ranged = base.repartitionByRange(partitions, *order) if partitions else base.repartitionByRange(*order)
+    placed = stored(ranged.withColumn(_PART, F.spark_partition_id()), "key-ranges")
+
+    # One row for each range, so the window over them and the join with them stay small.
+    parts = placed.groupBy(_PART).agg(F.sum(_WEIGHT).alias("_rw_total"), F.max(_WEIGHT).alias("_rw_most"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(_PART, F.coalesce(F.sum("_rw_total").over(before), F.lit(0)).alias("_rw_before"))
+    max_weight = parts.agg(F.max("_rw_most")).first()[0] if weight else 1
+
+    within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    frame = placed.withColumn("_rw_sum", F.sum(_WEIGHT).over(within)).join(F.broadcast(offsets), _PART).select(
+        *keys, _WEIGHT, (F.col("_rw_before") + F.col("_rw_sum") - F.col(_WEIGHT)).alias(_START))
+    return Ranges(frame, list(keys), int(max_weight or 0))
 
 
 def _expand(ranges: Ranges, id_col: str, chunk_rows: int) -> DataFrame:
@@ -160,7 +84,7 @@ def _expand(ranges: Ranges, id_col: str, chunk_rows: int) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order_by: list[str], id_col: str = "row_number", *,
-                chunk_rows: int = CHUNK_ROWS, **bucketing) -> DataFrame:
+                chunk_rows: int = CHUNK_ROWS, **ranging) -> DataFrame:
     """Number every row 1..N by ``order_by``, then by the remaining columns, nulls first.
 
     Rows still tied after all columns are identical, so copies receive consecutive numbers and
@@ -169,12 +93,12 @@ def number_rows(df: DataFrame, order_by: list[str], id_col: str = "row_number",
     """
     keys = list(order_by) + [c for c in df.columns if c not in order_by]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_WEIGHT))
-    ranges = rank_ranges(counts, keys, _WEIGHT, **bucketing)
+    ranges = rank_ranges(counts, keys, _WEIGHT, **ranging)
     return _expand(ranges, id_col, chunk_rows).select(*df.columns, id_col)
 
 
 def number_within(df: DataFrame, group_by: list[str], order_by: list[str],
-                  id_col: str = "n_in_group", **bucketing) -> DataFrame:
+                  id_col: str = "n_in_group", **ranging) -> DataFrame:
     """Number rows 1..n inside each group by ``order_by`` then the remaining columns.
 
     Uses one global numbering and subtracts each group's first number, so a group holding most
@@ -183,30 +107,27 @@ def number_within(df: DataFrame, group_by: list[str], order_by: list[str],
     keys = list(group_by) + [c for c in order_by if c not in group_by]
     keys += [c for c in df.columns if c not in keys]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_WEIGHT))
-    ranges = rank_ranges(counts, keys, _WEIGHT, **bucketing)
+    ranges = rank_ranges(counts, keys, _WEIGHT, **ranging)
     first = ranges.frame.groupBy(*group_by).agg(F.min(_START).alias("_rw_group_start"))
     first = first.select(*[F.col(g).alias(f"_rw_g{i}") for i, g in enumerate(group_by)], "_rw_group_start")
-    if ranges.n_keys <= BROADCAST_KEYS:
-        first = F.broadcast(first)
     cond = [F.col(g).eqNullSafe(F.col(f"_rw_g{i}")) for i, g in enumerate(group_by)]
     shifted = ranges.frame.join(first, cond, "inner").select(
         *keys, _WEIGHT, (F.col(_START) - F.col("_rw_group_start")).alias(_START))
-    local = Ranges(shifted, keys, ranges.n_keys, ranges.total, ranges.max_weight)
+    local = Ranges(shifted, keys, ranges.max_weight)
     return _expand(local, id_col, CHUNK_ROWS).select(*df.columns, id_col)
 
 
-def rank_keys(df: DataFrame, keys: list[str], rank_col: str = "key_rank", **bucketing) -> tuple[DataFrame, int]:
-    """Dense rank 1..K of the distinct ``keys`` values (nulls first) and the number K of keys."""
+def rank_keys(df: DataFrame, keys: list[str], rank_col: str = "key_rank", **ranging) -> DataFrame:
+    """Dense rank 1..K of the distinct ``keys`` values, nulls first."""
     distinct = df.select(*keys).distinct()
-    ranges = rank_ranges(distinct, keys, None, **bucketing)
-    ranked = ranges.frame.select(*keys, (F.col(_START) + 1).alias(rank_col))
-    return ranked, ranges.n_keys
+    ranges = rank_ranges(distinct, keys, None, **ranging)
+    return ranges.frame.select(*keys, (F.col(_START) + 1).alias(rank_col))
 
 
 def ids_by_row(df: DataFrame, order_by: list[str], id_col: str, prefix: str, width: int = 6,
-               **bucketing) -> DataFrame:
+               **ranging) -> DataFrame:
     """Give every row ``prefix`` + its zero-padded position in ``order_by`` order, keys ignored."""
-    numbered = number_rows(df, order_by, "_rw_n", **bucketing)
+    numbered = number_rows(df, order_by, "_rw_n", **ranging)
     return numbered.select(*df.columns, format_id("_rw_n", prefix, width).alias(id_col))
 
 
@@ -226,7 +147,7 @@ def last_number(df: DataFrame, id_col: str, prefix: str) -> int:
 
 
 def continue_ids(df: DataFrame, id_col: str, keys: list[str], prefix: str, width: int = 6,
-                 start_after: int | None = None, **bucketing) -> DataFrame:
+                 start_after: int | None = None, **ranging) -> DataFrame:
     """Keep existing IDs; give each distinct key of the rows without one the next numbers.
 
     Keys are numbered in ascending order (nulls first) after ``start_after``, or after the
@@ -236,11 +157,9 @@ def continue_ids(df: DataFrame, id_col: str, keys: list[str], prefix: str, width
     if start_after is None:
         start_after = last_number(df, id_col, prefix)
     new_rows = df.filter(F.col(id_col).isNull())
-    ranked, n_new = rank_keys(new_rows, keys, "_rw_rank", **bucketing)
+    ranked = rank_keys(new_rows, keys, "_rw_rank", **ranging)
     ranked = ranked.select(*[F.col(k).alias(f"_rw_k{i}") for i, k in enumerate(keys)],
                            format_id(F.col("_rw_rank") + F.lit(start_after), prefix, width).alias("_rw_id"))
-    if n_new <= BROADCAST_KEYS:
-        ranked = F.broadcast(ranked)
     cond = [df[k].eqNullSafe(ranked[f"_rw_k{i}"]) & df[id_col].isNull() for i, k in enumerate(keys)]
     joined = df.join(ranked, cond, "left")
     return joined.select(*[F.coalesce(df[id_col], F.col("_rw_id")).alias(id_col) if c == id_col else df[c]
@@ -248,9 +167,9 @@ def continue_ids(df: DataFrame, id_col: str, keys: list[str], prefix: str, width
 
 
 def record_suffix(df: DataFrame, id_col: str, group_by: list[str], order_by: list[str],
-                  suffix: str = "_Dx", out_col: str = "record_id", **bucketing) -> DataFrame:
+                  suffix: str = "_Dx", out_col: str = "record_id", **ranging) -> DataFrame:
     """First row of each group keeps ``id_col``; the n-th (n >= 2) gets ``suffix`` + n appended."""
-    numbered = number_within(df, group_by, order_by, "_rw_n", **bucketing)
+    numbered = number_within(df, group_by, order_by, "_rw_n", **ranging)
     rid = F.when(F.col("_rw_n") == 1, F.col(id_col)).otherwise(
         F.concat(F.col(id_col), F.lit(suffix), F.col("_rw_n").cast("string")))
     return numbered.select(*df.columns, rid.alias(out_col))

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from regweave.functions.text import format_id, id_number, strip
 from regweave.operators.columns import conform, rename_columns, strip_all
 from regweave.operators.dictionary import TableSpec
-from regweave.operators.identity import BROADCAST_KEYS, last_number, rank_keys
+from regweave.operators.identity import last_number, number_within, rank_keys
 from regweave.operators.quality import check_codebook, check_not_null, quality_report
 from regweave.plans.common import PATIENT_ID_PREFIX, PATIENT_ID_WIDTH
+from regweave.session import stored
 from regweave.sources.csv import read_csv, write_csv
 from regweave.sources.snapshots import SnapshotStore
 
@@ -46,12 +46,10 @@ def _numbered_sources(sources: Sequence[DataFrame], spec: TableSpec) -> DataFram
 
 def assign_ids(rows: DataFrame, start_after: int, keys: list[str]) -> DataFrame:
     """Give each distinct ``keys`` value the next number after ``start_after``, in key order."""
-    ranked, n_keys = rank_keys(rows, keys, "_reg_rank")
+    ranked = rank_keys(rows, keys, "_reg_rank")
     ranked = ranked.select(*[F.col(k).alias(f"_reg_k{i}") for i, k in enumerate(keys)],
                            format_id(F.col("_reg_rank") + F.lit(start_after), PATIENT_ID_PREFIX,
                                      PATIENT_ID_WIDTH).alias("_reg_sid"))
-    if n_keys <= BROADCAST_KEYS:
-        ranked = F.broadcast(ranked)
     cond = [rows[k].eqNullSafe(ranked[f"_reg_k{i}"]) for i, k in enumerate(keys)]
     joined = rows.join(ranked, cond, "left")
     return joined.select(*[F.col("_reg_sid").alias(c) if c == SID else rows[c] for c in rows.columns])
@@ -76,21 +74,49 @@ def merge_registry(core: DataFrame, sources: Sequence[DataFrame], spec: TableSpe
     """
     core_rows = conform(core, spec)
     start = last_number(core_rows, SID, PATIENT_ID_PREFIX)
-    # Ranking the keys and attaching the IDs both read the later sources; persisting them (memory,
-    # then local disk) computes each source job once.
-    rows = _numbered_sources(sources, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _numbered_sources(sources, spec)
     later = assign_ids(rows, start, [SOURCE_RANK, KEY]).drop(SOURCE_RANK)
     merged = core_rows.unionByName(later)
     return strip_all(merged).distinct()
 
 
+def _with_issued_ids(core: DataFrame, previous: DataFrame) -> DataFrame:
+    """Give each core row the ID that ``previous`` issued for it; only new rows get new numbers.
+
+    A patient's rows are told apart by their image flag. Rows with the same flag take that flag's
+    IDs in order. A row whose flag has changed takes an ID of its patient that no other row took.
+    What is left is numbered after the greatest number in ``previous``.
+    """
+    flagged, patient = ["source_project", RECORD, "pathimg"], ["source_project", RECORD]
+    rows = stored(core.withColumn("_fresh", id_number(SID, PATIENT_ID_PREFIX)), "core-rows")
+    issued = previous.select(*flagged, id_number(SID, PATIENT_ID_PREFIX).alias("_issued")).filter("_issued is not null")
+    issued = issued.join(rows.select("source_project").distinct(), "source_project", "left_semi").distinct()
+
+    def matched(fresh: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
+        a = number_within(fresh.select(*flagged, "_fresh"), keys, ["_fresh"], "_n")
+        b = number_within(old, keys, ["_issued"], "_n").select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_n").alias("_m"), "_issued")
+        return a.join(b, [F.col("_n") == F.col("_m"), *[F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]], "left").select(
+            *flagged, "_fresh", "_issued")
+
+    first = stored(matched(rows, issued, flagged), "core-matches")
+    unused = issued.join(first.select("_issued"), "_issued", "left_anti").select(issued.columns)
+    second = stored(matched(first.filter("_issued is null"), unused, patient), "core-matches")
+    new = rank_keys(second.filter("_issued is null"), ["_fresh"], "_rank").select(
+        "_fresh", (F.col("_rank") + last_number(previous, SID, PATIENT_ID_PREFIX)).alias("_issued"))
+    ids = first.unionByName(second).select("_fresh", "_issued").filter("_issued is not null").unionByName(new)
+    joined = rows.join(ids, "_fresh")
+    return joined.select(*[format_id("_issued", PATIENT_ID_PREFIX, PATIENT_ID_WIDTH).alias(c) if c == SID else F.col(c)
+                           for c in core.columns])
+
+
 def refresh_registry(previous: DataFrame, core: DataFrame, sources: Sequence[DataFrame],
                      spec: TableSpec) -> DataFrame:
     """Refresh a stored registry with a new run's outputs without changing any issued ID.
 
-    Core rows take the core job's IDs. A later source row whose trimmed (source_project, key)
+    Core rows keep the IDs that ``previous`` has for their record (see :func:`_with_issued_ids`). A later
+    source row whose trimmed (source_project, key)
     pair is in ``previous`` takes that pair's ID (the lowest, if trimming merged keys); new pairs
-    are numbered after the greatest number in ``previous``, by source order and then key. The
+    are numbered after the greatest number so far, by source order and then key. The
     result is trimmed and deduplicated like a merge, and refreshing it again changes nothing.
     """
     known = (previous.select(strip("source_project").alias("_p_project"), strip(KEY).alias("_p_key"),
@@ -102,12 +128,12 @@ def refresh_registry(previous: DataFrame, core: DataFrame, sources: Sequence[Dat
                         & (rows[KEY].eqNullSafe(known["_p_key"])), "left")
     matched = matched.select(*[format_id("_p_n", PATIENT_ID_PREFIX, PATIENT_ID_WIDTH).alias(c) if c == SID
                                else rows[c] for c in rows.columns])
-    start = last_number(previous, SID, PATIENT_ID_PREFIX)
+    core_rows = stored(_with_issued_ids(strip_all(conform(core, spec)), previous), "core-rows")
+    start = max(last_number(df, SID, PATIENT_ID_PREFIX) for df in (previous, core_rows))
     old = matched.filter(F.col(SID).isNotNull())
     new = assign_ids(matched.filter(F.col(SID).isNull()), start, [SOURCE_RANK, "source_project", KEY])
     later = old.unionByName(new).drop(SOURCE_RANK)
-    merged = conform(core, spec).unionByName(later)
-    return strip_all(merged).distinct()
+    return core_rows.unionByName(later).distinct()
 
 
 def registry_report(registry: DataFrame, spec: TableSpec) -> DataFrame:

@@ -97,7 +97,7 @@ def test_number_rows_dense_and_partition_independent(spark, partitions):
     rows = [(random.choice(["b", "a", None, "a "]), random.choice([2.0, None, 1.0])) for _ in range(200)]
     rows += [("hot", 1.0)] * 150  # one key with a large share of the rows
     df = spark.createDataFrame(rows, "k string, v double").repartition(partitions)
-    out = number_rows(df, ["k"], "n", keys_per_bucket=7, chunk_rows=32)
+    out = number_rows(df, ["k"], "n", partitions=5, chunk_rows=32)
     got = sorted(r["n"] for r in out.collect())
     assert got == list(range(1, len(rows) + 1))
 
@@ -118,22 +118,22 @@ def test_continue_ids_numbers_new_keys_in_key_order(spark):
 
 def test_record_suffix_fixture(spark):
     df = spark.createDataFrame([("A", 1), ("B", 2), ("A", 3), ("A", 4)], "rid string, pos long")
-    out = record_suffix(df, "rid", ["rid"], ["pos"], keys_per_bucket=2)
+    out = record_suffix(df, "rid", ["rid"], ["pos"], partitions=4)
     assert sorted((r["pos"], r["record_id"]) for r in out.collect()) == [
         (1, "A"), (2, "B"), (3, "A_Dx2"), (4, "A_Dx3")]
 
 
 def test_number_within_groups(spark):
     df = spark.createDataFrame([("g", 3), ("g", 1), ("h", 2), (None, 5), (None, 4)], "g string, v long")
-    out = number_within(df, ["g"], ["v"], "k", keys_per_bucket=2)
+    out = number_within(df, ["g"], ["v"], "k", partitions=4)
     assert sorted((str(r["g"]), r["v"], r["k"]) for r in out.collect()) == [
         ("None", 4, 1), ("None", 5, 2), ("g", 1, 1), ("g", 3, 2), ("h", 2, 1)]
 
 
 def test_rank_keys_nulls_first(spark):
     df = spark.createDataFrame([("b",), (None,), ("a",), ("b",)], "k string")
-    ranked, n = rank_keys(df, ["k"])
-    assert n == 3 and sorted((str(r["k"]), r["key_rank"]) for r in ranked.collect()) == [
+    ranked = rank_keys(df, ["k"])
+    assert sorted((str(r["k"]), r["key_rank"]) for r in ranked.collect()) == [
         ("None", 1), ("a", 2), ("b", 3)]
 
 
@@ -269,7 +269,7 @@ def test_number_rows_orders_timestamp_and_date_keys_across_buckets(spark):
     rows = [(base + dt.timedelta(hours=random.randint(-5000, 5000)) if random.random() > 0.1 else None,
              dt.date(2020, 1, 1) + dt.timedelta(days=random.randint(0, 9))) for _ in range(120)]
     df = spark.createDataFrame(rows, "t timestamp, d date").repartition(5)
-    out = number_rows(df, ["t", "d"], "n", keys_per_bucket=6)
+    out = number_rows(df, ["t", "d"], "n", partitions=5)
     ordered = [(r["t"], r["d"]) for r in sorted(out.collect(), key=lambda r: r["n"])]
     expected = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or base), r[1]))
     assert ordered == expected and sorted(r["n"] for r in out.collect()) == list(range(1, 121))

@@ -7,11 +7,12 @@ import datetime as dt
 
 import pytest
 
+from regweave.operators.columns import conform
 from regweave.operators.dictionary import table_spec
 from regweave.plans.core import core_source
 from regweave.plans.germ_cell import germ_cell_source
 from regweave.plans.osteosarcoma import osteosarcoma_source
-from regweave.plans.registry import merge_registry
+from regweave.plans.registry import merge_registry, refresh_registry
 from regweave.plans.solid_tumor import solid_tumor_source
 from regweave.plans.xenograft import xenograft_source
 from tests.compare import data_dir
@@ -86,16 +87,20 @@ def test_xenograft_groups_images_and_no_tumour(spark):
 def test_solid_tumor_ids_stage_and_recodes(spark):
     cw = spark.createDataFrame([(1, "mda_histology", "Histology", "Germinoma", "dx_group", "Germ cell tumor", None),
                                 (2, "mda_histology", "Histology", "Germinoma", "dx_group", "CNS tumor", None)], CROSSWALK)
-    rows = [("P1", "Male", "White", "non-hispanic", "Alive", 3.0, "Germinoma", "Localized"),
-            ("P2", "Female", "Asian", "Patient refused", "Null", 4.0, "Other", "Metastatic"),
-            ("P3", "Male", "Asian", "Non-Hispanic", "Dead", 5.0, None, "Regional")]
-    df = spark.createDataFrame(rows, "`PEDS ID` string, Sex string, Race string, Ethnicity string, Vital_Status string, "
-                                     "Age_Primary_Diagnosis double, Histology string, `Stage at dx` string")
-    out = sorted((r.source_record_id, r.metastasis_diagnosis, r.ethnicity, r.last_vital_status, r.dx_group)
-                 for r in solid_tumor_source(df, cw, RUN).collect())
-    assert out == [("REG_MDA000001", "No", "Not Hispanic or Latino", "Alive", "CNS tumor"),
-                   ("REG_MDA000002", "Yes", "Unknown", "Unknown", None),
-                   ("REG_MDA000003", None, "Non-Hispanic", "Dead", None)]
+    rows = [(9, "P1", "Male", "White or Caucasian", "non-hispanic", "Alive", "3.0", "Germinoma", "Localized"),
+            (2, "P2", "Female", "Asian", "Patient refused", "Null", "NA", "Other", "Metastatic"),
+            (5, "P3", "Male", "White", "Non-Hispanic", "Dead", "unk", None, "Regional"),
+            (11, "P1", "Male", None, "Hispanic", "Dead", "5", "Germinoma", "localized")]
+    df = spark.createDataFrame(rows, "line_no long, PEDS_ID string, Sex string, Race string, Ethnicity string, "
+                                     "Vital_Status string, Age_Primary_Diagnosis string, Histology string, Stage_at_dx string")
+    out = solid_tumor_source(df, cw, RUN)
+    assert {"age_last_followup", "pathimg", "n_pathimg"} <= set(out.columns)
+    got = sorted(((r.source_record_id, r.source_project_patient_id, r.metastasis_diagnosis, r.race, r.ethnicity,
+                   r.last_vital_status, r.age_diagnosis, r.dx_group) for r in out.collect()), key=str)
+    assert got == [("REG_MDA000001", "P2", "Yes", "Asian", "Unknown", "Unknown", None, None),
+                   ("REG_MDA000002", "P3", None, "White", "Non-Hispanic", "Dead", None, None),
+                   ("REG_MDA000003", "P1", "No", "White", "Not Hispanic or Latino", "Alive", 3.0, "CNS tumor"),
+                   ("REG_MDA000004", "P1", None, None, "Hispanic or Latino", "Dead", 5.0, "CNS tumor")]
 
 
 def test_core_ids_and_merge_numbering(spark, spec):
@@ -157,3 +162,19 @@ def test_cohorts_events_images_and_no_dedup(spark):
     assert (out["I1"].age_diagnosis, out["I1"].last_vital_status, out["I1"].first_event_type) == (2.0, "Alive", "Event, NOS")
     assert (out["I2"].first_event_type, out["I2"].pathimg, out["I2"].n_pathimg) == ("Recurrence", "Yes", 1)
     assert (out["I3"].first_event_type, out["I3"].pathimg) == ("Event, NOS", "No")
+
+
+def test_refresh_never_moves_or_reuses_core_ids(spark, spec):
+    def core(*rows):
+        ids = [(f"REG_P{i:06d}", record, flag, "Core Children's Registry") for i, (record, flag) in enumerate(rows, start=1)]
+        return conform(spark.createDataFrame(ids, "system_patient_id string, patient_record_id string, pathimg string, "
+                                                  "source_project string"), spec)
+
+    source = spark.createDataFrame([("k1", "S")], "source_project_patient_id string, source_project string")
+    first = merge_registry(core(("C1", "No"), ("C1", "Yes"), ("C3", None), ("C4", "No")), [source], spec)
+    # C0 and C2 are new, C4 has left, C1 keeps only its second flag, and the flag of C3 has changed.
+    later = core(("C0", None), ("C1", " Yes "), ("C2", None), ("C3", "Yes"))
+    second = refresh_registry(first, later, [source], spec)
+    got = {r.patient_record_id or r.source_project_patient_id: r.system_patient_id for r in second.collect()}
+    assert got == {"C1": "REG_P000002", "C3": "REG_P000003", "k1": "REG_P000005", "C0": "REG_P000006", "C2": "REG_P000007"}
+    assert {tuple(r) for r in refresh_registry(second, later, [source], spec).collect()} == {tuple(r) for r in second.collect()}

@@ -35,5 +35,5 @@ def test_strip_is_idempotent_and_matches_python(spark, values):
        st.integers(1, 9))
 def test_numbering_dense_for_any_partitioning(spark, rows, partitions):
     df = spark.createDataFrame(rows, "k string, v long").repartition(partitions)
-    numbers = sorted(r["n"] for r in number_rows(df, ["k"], "n", keys_per_bucket=3).collect())
+    numbers = sorted(r["n"] for r in number_rows(df, ["k"], "n", partitions=4).collect())
     assert numbers == list(range(1, len(rows) + 1))
