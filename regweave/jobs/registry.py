@@ -18,7 +18,7 @@ from regweave.operators.clusters import connected_components
 from regweave.operators.identity import last_id
 from regweave.operators.quality import approx_profile, check_not_null, check_one_to_many, check_one_to_one
 from regweave.plans.common import PATIENT_ID_PREFIX
-from regweave.plans.registry import (SourceJob, export_registry, merge_registry, registry_report, run_registry,
+from regweave.plans.registry import (SourceJob, export_registry, merge_registry, run_registry, run_source_job,
                                      source_ids)
 from regweave.session import scratch_folder
 
@@ -53,9 +53,35 @@ def _stored_registry(spark: SparkSession, root: str) -> DataFrame:
     return merged_registry(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def registry_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The seven registry checks (dictionary, codebook, one-to-many twice, temporal three times)."""
-    return registry_report(_stored_registry(spark, root), registry_spec(spark, root))
+def registry_checks(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                    output_root: str | None = None) -> DataFrame:
+    """The seven registry checks of a run (dictionary, codebook, one-to-many twice, temporal three times), as stored."""
+    out = output_root or scratch_folder(spark, "registry-run")
+    registry_full_run(spark, root, run_date, out)
+    return spark.read.parquet(f"{out}/quality_report/run_date={run_date:%Y-%m-%d}")
+
+
+def _source_run(spark: SparkSession, root: str, name: str, run_date: dt.date, output_root: str | None) -> DataFrame:
+    job = next(job for job in source_jobs(spark, root) if job.name == name)
+    return run_source_job(spark, job, output_root or scratch_folder(spark, "source-run"), run_date, registry_spec(spark, root))
+
+
+def osteosarcoma_run(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                     output_root: str | None = None) -> DataFrame:
+    """Store and check the osteosarcoma source's output for one date; returns the stored rows."""
+    return _source_run(spark, root, "flat", run_date, output_root)
+
+
+def rhabdomyosarcoma_run(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                         output_root: str | None = None) -> DataFrame:
+    """Store and check the rhabdomyosarcoma source's output for one date; returns the stored rows."""
+    return _source_run(spark, root, "cohorts", run_date, output_root)
+
+
+def germ_cell_run(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                  output_root: str | None = None) -> DataFrame:
+    """Store and check the germ-cell source's output for one date; returns the stored rows."""
+    return _source_run(spark, root, "followups", run_date, output_root)
 
 
 def registry_export(spark: SparkSession, root: str) -> DataFrame:
