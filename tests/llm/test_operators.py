@@ -193,6 +193,16 @@ def test_toxic_words_are_learned(spark):
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in found]) > 0.95
 
 
+def test_joined_words_count_as_much_as_sent_ones(spark):
+    rng = random.Random(13)
+    rows = [(i, prose(rng, 40) + (" rotten fool" if i % 4 == 0 else "")) for i in range(300)] + [(None, "rotten fool"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(250)], "doc_id long, toxic int")
+    few, all_sent = (sorted((r.doc_id or -1, r.score) for r in toxicity.score_toxicity(
+        docs, labels, F.col("doc_id") % 5 == 1, sent=n).collect()) for n in (20, 100_000))
+    assert np.allclose(few, all_sent)
+
+
 def test_repeated_payloads_become_revisits(spark):
     big, small = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 1000, "short"
     pages = [(1, "u", big), (2, "u", big), (3, "u", big + "y"), (4, None, small), (5, "u", small), (6, "u", None), (9, "u", big)]
