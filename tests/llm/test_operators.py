@@ -193,6 +193,26 @@ def test_toxic_words_are_learned(spark):
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in found]) > 0.95
 
 
+def test_words_pairs_and_words_before_are_counted_exactly(spark):
+    rng = random.Random(12)
+    rows = [(i, " ".join(f"w{min(int(rng.expovariate(0.004)), 3000)}" for _ in range(200)), int(i % 3 == 0)) for i in range(120)]
+    words, pairs, before = Counter(), Counter(), defaultdict(set)
+    for _, text, toxic in rows:
+        own = text.split()
+        words.update((w, toxic) for w in own)
+        pairs.update((a, b, toxic) for a, b in zip(own[:-1], own[1:], strict=True))
+        for a, b in zip(own[:-1], own[1:], strict=True):
+            before[b].add(a)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    units = toxicity.count_units(docs, docs).collect()
+    names = {w for w, _ in words}
+    assert max(map(len, before.values())) > 64
+    assert Counter((r.ordinary, r.toxic, r.follows) for r in units if not r.is_pair) == Counter(
+        (words[w, 0], words[w, 1], len(before[w])) for w in names)
+    often = {(a, b) for (a, b, _), n in pairs.items() if n > toxicity.DISCOUNT}
+    assert Counter((r.ordinary, r.toxic) for r in units if r.is_pair) == Counter((pairs[*p, 0], pairs[*p, 1]) for p in often)
+
+
 def test_joined_words_count_as_much_as_sent_ones(spark):
     rng = random.Random(13)
     rows = [(i, prose(rng, 40) + (" rotten fool" if i % 4 == 0 else "")) for i in range(300)] + [(None, "rotten fool"), (7, None)]
