@@ -15,11 +15,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def first_labelled(labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """Choose at most ``limit`` labelled rows, the first by hash of their id: ``_id`` and ``label``."""
+    return (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+            .select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
+            .orderBy(F.xxhash64("_id"), "_id", "label").limit(limit))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """Join at most ``limit`` labelled rows, the first by hash of their id, with their texts: text and label."""
-    chosen = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-              .select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("_id"), "_id", "label").limit(limit))
+    """Join the rows of ``first_labelled`` with their texts: text and label."""
+    chosen = first_labelled(labels, label, limit)
     return (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
             .select("doc_id", "text", "label"))
 

@@ -223,6 +223,14 @@ def test_joined_words_count_as_much_as_sent_ones(spark):
     assert np.allclose(few, all_sent)
 
 
+def test_rows_beyond_the_calibration_limit_are_counted(spark):
+    rng = random.Random(14)
+    docs = spark.createDataFrame([(i, prose(rng, 40) + (" rotten fool" if i % 4 == 0 else "")) for i in range(500)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(docs, labels, F.lit(True), limit=100).filter("doc_id >= 400").collect()
+    assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in found]) > 0.95
+
+
 def test_repeated_payloads_become_revisits(spark):
     big, small = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 1000, "short"
     pages = [(1, "u", big), (2, "u", big), (3, "u", big + "y"), (4, None, small), (5, "u", small), (6, "u", None), (9, "u", big)]
