@@ -13,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from regweave.llm.boosting import BoostedTrees
 from regweave.llm.classify import fit_dense, sigmoid
+from regweave.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind, start, end (exclusive), in characters
@@ -137,30 +139,51 @@ class SpanModel:
         return out
 
 
-def train_spans(docs: DataFrame, limit: int = 1000) -> SpanModel:
-    """Train on at most ``limit`` different texts with digits or an @, the first by hash."""
+def strict_finds(docs: DataFrame, limit: int) -> DataFrame:
+    """Draw at most ``limit`` different strict finds of each kind from all texts, the first by hash.
+
+    Returns ``kind``, ``found``, ``before`` and ``after`` (up to 60 characters around it). Each task passes on only its own first
+    ``limit`` of each kind.
+    """
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: list[dict[str, tuple[int, str, str]]] = [{} for _ in KINDS]
         for batch in batches:
-            rows, good, kinds = [], [], []
-            for text in batch.column(0).to_pylist():
-                for kind, start, end in strict_spans(text)[:50]:
-                    for label, forms in enumerate(reversed(_rewritten(kind, text[start:end]))):
-                        for form in forms:
-                            changed = text[max(0, start - 60):start] + form + text[end:end + 60]
-                            at = min(start, 60)
-                            for c in loose_spans(changed):
-                                if c[1] < at + len(form) and at < c[2]:
-                                    rows.append(features(changed, c))
-                                    good.append(label == 1 and c == (kind, at, at + len(form)))
-                                    kinds.append(c[0])
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(good, pa.bool_())], ["x", "good"])
-
-    marked = docs.select("text").filter(F.col("text").rlike(r"[0-9]{2}|@")).withColumn("hash", F.xxhash64("text"))
-    chosen = marked.select(F.col("hash").alias("_hash")).distinct().orderBy("_hash").limit(limit)
-    sample = (marked.join(F.broadcast(chosen), F.col("hash") == F.col("_hash")).dropDuplicates(["hash"]).orderBy("hash")
-              .select("text").mapInArrow(examples, "x array<double>, good boolean").toArrow())
-    x, y = np.array(sample["x"].to_pylist(), float), np.array(sample["good"].to_pylist(), float)
+            for text in batch.column(0):
+                text = text.as_py() or ""
+                for kind, start, end in strict_spans(text):
+                    found, own = text[start:end], first[kind]
+                    key = int.from_bytes(hashlib.blake2b(found.encode(), digest_size=7).digest())
+                    row = key, text[max(0, start - 60):start], text[end:end + 60]
+                    own[found] = min(row, own.get(found, row))
+                    if len(own) > 4 * limit:
+                        first[kind] = dict(sorted(own.items(), key=lambda x: x[1])[:limit])
+        rows = [(kind, found, *row) for kind, own in enumerate(first)
+                for found, row in sorted(own.items(), key=lambda x: x[1])[:limit]]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["kind", "found", "hash", "before", "after"])
+
+    finds = stored(docs.select("text").mapInArrow(find, "kind long, found string, hash long, before string, after string"), "finds")
+    finds = finds.groupBy("kind", "hash", "found").agg(F.min(F.struct("before", "after")).alias("around"))
+    drawn = [finds.filter(F.col("kind") == kind).orderBy("hash", "found").limit(limit) for kind in range(len(KINDS))]
+    return reduce(DataFrame.unionByName, drawn).select("kind", "found", "around.before", "around.after")
+
+
+def _examples(kind: int, found: str, before: str, after: str) -> Iterator[tuple[list[float], bool]]:
+    """Candidates in a strict find's rewritten forms, and whether each is to be accepted."""
+    for label, forms in enumerate(reversed(_rewritten(kind, found))):
+        for form in forms:
+            changed, at = before + form + after, len(before)
+            for c in loose_spans(changed):
+                if c[1] < at + len(form) and at < c[2]:
+                    yield features(changed, c), label == 1 and c == (kind, at, at + len(form))
+
+
+def train_spans(docs: DataFrame, limit: int = 1000) -> SpanModel:
+    """Train on at most ``limit`` different strict finds of each kind, drawn from all texts."""
+    finds = sorted(map(tuple, strict_finds(docs, limit).collect()))
+    sample = [example for find in finds for example in _examples(*find)]
+    x, y = np.array([e[0] for e in sample], float), np.array([e[1] for e in sample], float)
     if len(np.unique(y)) < 2:
         return SpanModel(BoostedTrees(), 1.0, -40.0, (1.0,) * len(KINDS))
     held = np.random.default_rng(len(x)).random(len(x)) < 0.25

@@ -269,3 +269,14 @@ def test_loose_forms_are_found_and_redacted(spark):
     redacted = {r.doc_id: r.text for r in pii.redact_documents(docs).collect()}
     assert redacted[999] == "write to <email> soon, in 2019 or 2020"
     assert Counter(re.findall(r"<\w+>", redacted[5])) == Counter(["<phone>", "<email>", "<card>", "<ip>"])
+
+
+def test_rare_finds_among_many_numbers_are_learned_from(spark):
+    """Addresses are made up for the test."""
+    rng = random.Random(15)
+    rows = [(i, f"{prose(rng, 5)} in {rng.randint(1900, 2020)} for {rng.randint(10, 99)}") for i in range(6000)]
+    rows += [(9000, " ".join(f"{prose(rng, 2)} name{i}@mail{i % 7}.example.org" for i in range(200)) + " at 10.0.3.7")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(r.kind for r in pii.strict_finds(docs, 100).collect()) == {0: 100, 1: 1}
+    text = "write to ann.lee [at] example.org soon"
+    assert pii.train_spans(docs, 100).more_spans(text, []) == [(0, 9, 33)]
