@@ -74,7 +74,8 @@ _LOOSE = {
                   r"(?:(?:\.| ?[\[(] ?dot ?[\])] ?)[A-Za-z0-9-]{1,63}){0,8}", re.IGNORECASE),
     1: re.compile(r"(?<![0-9])[0-9]{1,4}(?: ?[\[(](?:\.|dot)[\])] ?[0-9]{1,4}){3}(?![0-9])"),
     2: re.compile(r"(?<![0-9A-Za-z])[0-9](?:[ ./_-]{0,2}[0-9]){12,18}(?![0-9A-Za-z])"),
-    3: re.compile(r"(?<![0-9A-Za-z])(?:00[1-9]|\()[0-9][ ()./0-9-]{6,20}[0-9](?![0-9A-Za-z])"),
+    3: re.compile(r"(?<![0-9A-Za-z])(?:(?:00[1-9]|\([0-9])[ ()./0-9-]{7,21}[0-9]"
+                  r"|(?<![0-9][ ./-])(?=(?:[ ./-]?[0-9]){7,15}(?![ ./-]?[0-9]))[0-9]{1,5}(?:[ ./-][0-9]{2,8}){1,5})(?![0-9A-Za-z])"),
 }
 _HINT = re.compile(r"mail|contact|phone|tel|call|fax|mobil|card|visa|iban|pay|host|server|addr", re.IGNORECASE)
 
@@ -93,6 +94,7 @@ def features(text: str, span: Span) -> list[float]:
     digits = _digits(own)
     groups = [len(g) for g in re.findall(r"[0-9]+", own)]
     return [kind, len(own), len(digits), len(groups), max(groups, default=0), min(groups, default=0),
+            groups[0] if groups else 0, groups[-1] if groups else 0, own.startswith("("),
             float(bool(digits) and luhn(digits)), len(set(re.findall(r"[^0-9A-Za-z]", own))),
             own.startswith("00"), own.count("(") == own.count(")"), len(re.findall(r"\.|dot", own)),
             max((int(g) for g in re.findall(r"[0-9]{1,9}", own)), default=0) <= 255,
@@ -114,8 +116,14 @@ def _rewritten(kind: int, found: str) -> tuple[list[str], list[str]]:
         wrong = digits[:-1] + str((int(digits[-1]) + 1 + len(found) % 8) % 10)
         quads = [".".join(re.findall(r".{1,4}", d)) for d in (digits, wrong)]
         return [quads[0], quads[0].replace(".", "  ")], [quads[1], wrong, quads[1].replace(".", "/")]
-    return (["00" + found[1:], f"00{digits[:2]} {digits[2:5]} {digits[5:]}"],
-            [f"({digits[:4]}/{digits[4:6]}/{digits[6:8]}", f"00{digits[:1]}.{digits[1:3]}.{digits[3:5]}.{digits[5:7]}0"])
+    # National numbers lack the country's code; dates, spans of years and large numbers look like them.
+    area, office, line = digits[-10:-7], digits[-7:-4], digits[-4:]
+    year, month, day = f"{19 + int(line[0]) % 2}{line[1:3]}", f"{int(line) % 12 + 1:02}", f"{int(office) % 28 + 1:02}"
+    return (["00" + found[1:], f"00{digits[:2]} {digits[2:5]} {digits[5:]}", f"({area}) {office}-{line}",
+             *[mark.join((area, office, line)) for mark in "-. "]],
+            [f"({digits[:4]}/{digits[4:6]}/{digits[6:8]}", f"00{digits[:1]}.{digits[1:3]}.{digits[3:5]}.{digits[5:7]}0",
+             f"{year}-{month}-{day}", f"{day}.{month}.{year}", f"{month}/{day}/{year}", f"{year}-{int(year) + 7}", f"{year} {int(year) + 1}",
+             f"{int(area) % 9 + 1} {office} {line[:3]}", f"{area} {office} {line[:3]}", f"{line}.{office}"])
 
 
 @dataclass

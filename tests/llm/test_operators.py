@@ -280,3 +280,14 @@ def test_rare_finds_among_many_numbers_are_learned_from(spark):
     assert Counter(r.kind for r in pii.strict_finds(docs, 100).collect()) == {0: 100, 1: 1}
     text = "write to ann.lee [at] example.org soon"
     assert pii.train_spans(docs, 100).more_spans(text, []) == [(0, 9, 33)]
+
+
+def test_national_phone_numbers_are_found(spark):
+    """Numbers are made up for the test."""
+    rng = random.Random(16)
+    rows = [(i, f"{prose(rng, 4)} +1 ({rng.randint(200, 989)}) 555-{rng.randint(1000, 9999)} {prose(rng, 4)}") for i in range(400)]
+    model = pii.train_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    for number in ("212-555-0187", "(212) 555-0187", "212.555.0187"):
+        assert model.more_spans(f"kan lost {number} mira", []) == [(3, 9, 9 + len(number))]
+    for other in ("2019-05-12", "1990-2003", "12.05.2019", "in 2019 or 2020"):
+        assert model.more_spans(f"kan lost {other} mira", []) == []
