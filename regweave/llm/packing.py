@@ -21,6 +21,7 @@ from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ class WordEncoder:
     Right for tokenizers that ignore case, drop ASCII white space, and split there and between letters and
     marks or digits, so that no token depends on a neighbouring piece. An apostrophe may belong to the letters
     after it, and so may the marks in the tokenizer's special strings; pieces aren't split next to these.
+    Special strings are matched with case, so pieces with such marks are remembered with theirs.
     """
 
     def __init__(self, model: bytes):
@@ -53,17 +55,22 @@ class WordEncoder:
                 self.kinds[code] = 1
             elif chr(code) not in "'" + special:
                 self.kinds[code] = 2
+        self.marks = np.zeros(256, bool)
+        self.marks[[ord(c) for c in special if c.isascii() and not c.isalpha()]] = True
         self.known: dict[int, bytes] = {}  # by hash; bytes, as many small lists slow Python down
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Return all ids in order, and where each text's begin."""
         words = split_words(texts, fold=True, kinds=self.kinds)
+        raw = texts.data.tobytes()
+        marked = np.unique(np.searchsorted(words.starts, np.flatnonzero(self.marks[texts.data]), side="right") - 1)
+        for i, a, b in zip(marked.tolist(), words.starts[marked].tolist(), words.ends[marked].tolist(), strict=True):
+            words.hashes[i] = int.from_bytes(blake2b(raw[a:b], digest_size=8).digest())
         found, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         keys, known = found.tolist(), self.known
         new = [i for i, key in enumerate(keys) if key not in known]
-        raw = texts.data.tobytes()
         at = first[new]
         spelled = [raw[a:b].decode("utf-8", "replace")
                    for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]

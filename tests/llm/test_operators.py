@@ -75,7 +75,7 @@ def test_pieces_have_the_tokenizers_ids():
         model = file.read()
     from tokenizers import Tokenizer
     library, encoder, rng = Tokenizer.from_buffer(model), packing.WordEncoder(model), random.Random(3)
-    parts = ["a", "B", "'s", "’", "é", "≠", "<|endoftext|>", "<|", " ", "\n", " ", "23", ".", "!!", "”", "İ", "日本", "endoftext"]
+    parts = ["a", "B", "'s", "’", "é", "≠", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", " ", "\n", " ", "23", ".", "!!", "”", "İ", "日本", "endoftext"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
     (group,) = chunks(pa.array(texts))
     ids, bounds = encoder.ids(group)
