@@ -256,12 +256,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Keep one document of each group of near copies, the one with the least ``doc_id``, with all columns.
 
-    Rows that share a ``doc_id`` count as one document, of which one row stays. Rows with a null
-    ``doc_id`` stay.
+    Rows that share a ``doc_id`` but not their text are documents of their own. Rows with a null ``doc_id`` stay.
     """
-    least = (similar_groups(docs, words, percent).filter("doc_id = component_id")
+    key, digest = F.col("doc_id"), F.xxhash64("text")
+    mixed = (docs.filter(key.isNotNull()).groupBy("doc_id").agg(F.min(digest).alias("least"), F.max(digest).alias("most"))
+             .filter("least != most"))
+    if not mixed.isEmpty():
+        key = F.when(key.isNotNull(), F.struct("doc_id", digest.alias("digest")))
+    least = (similar_groups(docs.select(key.alias("doc_id"), "text"), words, percent).filter("doc_id = component_id")
              .select(F.col("doc_id").alias("_least")).distinct())
-    kept = docs.join(stored(least, "kept"), F.col("doc_id") == F.col("_least"), "left_semi").dropDuplicates(["doc_id"])
+    kept = (docs.withColumn("_key", key).join(stored(least, "kept"), F.col("_key") == F.col("_least"), "left_semi")
+            .dropDuplicates(["_key"]).drop("_key"))
     return kept.unionByName(docs.filter(F.col("doc_id").isNull()))
 
 

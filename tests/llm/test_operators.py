@@ -172,6 +172,14 @@ def test_near_copies_link_through_members_far_from_the_centre(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
 
 
+def test_different_texts_with_one_id_are_kept(spark):
+    rng = random.Random(17)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (5, a + " end"), (5, b), (5, b), (6, c), (6, None), (None, c)]
+    kept = jaccard.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (5, b), (6, c), (6, None), (None, c)])
+
+
 def test_quality_counts_and_held_out_labels(spark):
     rng = random.Random(7)
     rows = [(i, " ".join(w + ("!!" if i % 3 == 0 else "") for w in prose(rng, 80).split())) for i in range(400)]
