@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21  # texts are worked on in groups of about this size, to bound memory
+CHUNK_BYTES = 1 << 18  # texts are worked on in groups of about this size, and hashed in blocks of it, to bound memory
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -40,7 +40,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_UP, _DOWN = _powers(_STEP, CHUNK_BYTES * 2), _powers(_INVERSE, CHUNK_BYTES * 2)
+_UP, _DOWN = _powers(_STEP, CHUNK_BYTES), _powers(_INVERSE, CHUNK_BYTES)
 
 
 @dataclass
@@ -69,20 +69,37 @@ class Words:
         return np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))
 
 
-def chunks(column: pa.Array) -> Iterator[Texts]:
-    """Split a string column into groups of texts; nulls are empty. A long text is a group of its own."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Texts]:
+    """Split a string column into groups of texts of about ``size`` bytes; nulls are empty. A long text is a group of its own."""
+    column = (pc.fill_null(column, "") if column.null_count else column).cast(pa.large_string())
     _, offsets, data = column.buffers()
     n = len(column)
     bounds = np.frombuffer(offsets, np.int64, n + 1, column.offset * 8) if n else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     lo = 0
     while lo < n:
-        hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + CHUNK_BYTES, side="right")) - 1)
+        hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + size, side="right")) - 1)
         yield Texts(lo, data[bounds[lo]:bounds[hi]], bounds[lo:hi + 1] - bounds[lo])
         lo = hi
 
 
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hash the bytes of each word, block by block; a word may lie in several blocks."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(data), CHUNK_BYTES):
+        lo, hi = np.searchsorted(ends, at, side="right"), np.searchsorted(starts, at + CHUNK_BYTES)
+        if lo == hi:
+            continue
+        block = values[data[at:at + CHUNK_BYTES]]
+        block *= _UP[:len(block)]
+        begins = np.maximum(starts[lo:hi] - at, 0)
+        sums = np.add.reduceat(block, begins) * _DOWN[begins]
+        if starts[lo] < at:
+            sums[:1] *= np.uint64(pow(int(_STEP), int(at - starts[lo]), 1 << 64))
+        hashes[lo:hi] += sums
+    return mix(hashes)
+
+
 def split_words(texts: Texts, fold: bool = False, kinds: np.ndarray | None = None) -> Words:
     """Find and hash all words; with ``fold``, A-Z count as a-z.
 
@@ -103,11 +120,8 @@ def split_words(texts: Texts, fold: bool = False, kinds: np.ndarray | None = Non
     edges = bounds[filled + 1] - 1
     stops[edges] = inside[edges]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    up, down = (_UP, _DOWN) if len(data) <= len(_UP) else (_powers(_STEP, len(data)), _powers(_INVERSE, len(data)))
-    values = (_FOLDED if fold else _EXACT)[data]
-    values *= up[:len(data)]
-    hashes = np.add.reduceat(values, starts) if len(starts) else np.zeros(0, np.uint64)
-    return Words(starts, ends, mix(hashes * down[starts]), np.searchsorted(starts, bounds))
+    hashes = _hash_words(data, starts, ends, _FOLDED if fold else _EXACT)
+    return Words(starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
