@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regweave.llm.classify import SparseRows, fit_dense, fit_sparse, labelled_sample, sigmoid
-from regweave.llm.words import Texts, Words, chunks, mix, split_words, windows
+from regweave.llm.words import CHUNK_BYTES, Texts, Words, chunks, mix, split_words, windows
 
 CELLS = 1 << 16
+_UNIT = 1 << 32  # weights are added up in whole parts of this
 _SCALE = 30.0  # brings shares of n-grams to the size that the fit's steps suit
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -29,19 +30,30 @@ def _cells(hashes: np.ndarray, kind: int) -> np.ndarray:
     return (mix(hashes + np.uint64(kind)) & np.uint64(CELLS - 1)).astype(np.int64)
 
 
-def _ngrams(texts: Texts, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of n-gram: the cells of all that the texts hold in order, and where each text's begin."""
-    yield _cells(words.hashes, 1), words.firsts
+def _ngrams(texts: Texts, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The n-grams of all texts: their kind, their cells in order, and where each text's begin.
+
+    The kinds are words, pairs of words, and runs of 2 and 4 bytes. Those of bytes come in several blocks.
+    """
+    yield 0, _cells(words.hashes, 0), words.firsts
     pairs, inside = windows(words, 2)
-    yield _cells(pairs[inside], 2), np.concatenate(([0], np.cumsum(inside)))[np.minimum(words.firsts, len(inside))]
-    data = texts.data.astype(np.uint64)
-    for size in (2, 4):
-        if len(data) < size:
-            continue
-        runs = data[:len(data) - size + 1].copy()
-        for i in range(1, size):
-            runs = runs << np.uint64(8) | data[i:len(data) - size + 1 + i]
-        yield _cells(runs, 2 + size), np.minimum(texts.bounds, len(runs))  # a run may reach into the next text
+    yield 1, _cells(pairs[inside], 1), np.concatenate(([0], np.cumsum(inside)))[np.minimum(words.firsts, len(inside))]
+    for kind, size in ((2, 2), (3, 4)):
+        crossing = (texts.bounds[1:, None] - np.arange(1, size)).reshape(-1)  # these would reach into the next text
+        for at in range(0, len(texts.data) - size + 1, CHUNK_BYTES):
+            data = texts.data[at:at + CHUNK_BYTES + size - 1].astype(np.uint32)
+            runs = data[:len(data) - size + 1].copy()
+            for i in range(1, size):
+                runs = runs << np.uint32(8) | data[i:len(runs) + i]
+            inside = np.ones(len(runs), bool)
+            inside[crossing[(crossing >= at) & (crossing < at + len(runs))] - at] = False
+            yield kind, _cells(runs[inside].astype(np.uint64), kind), np.concatenate(([0], np.cumsum(inside)))[np.clip(texts.bounds - at, 0, len(runs))]
+
+
+def _ngram_counts(texts: Texts, words: Words) -> np.ndarray:
+    """How many n-grams of each kind (row) each text (column) has; at least 1."""
+    n_words, n_bytes = np.diff(words.firsts), np.diff(texts.bounds)
+    return np.maximum([n_words, n_words - 1, n_bytes - 1, n_bytes - 3], 1)
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -54,12 +66,17 @@ class QualityModel:
     slope: float
     intercept: float
 
+    def __post_init__(self) -> None:
+        # Whole numbers add up to the same sum in any order, so a text's score doesn't depend on the texts around it.
+        self.units = np.rint(self.weights * _UNIT).astype(np.int64)
+
     def score(self, texts: Texts, words: Words) -> np.ndarray:
         """Return the probability that each text is good."""
-        total = np.zeros(len(texts))
-        for cells, bounds in _ngrams(texts, words):
-            total += _SCALE * _sums(self.weights[cells], bounds) / np.maximum(np.diff(bounds), 1)
-        return sigmoid(self.slope * total + self.intercept)
+        sums = np.zeros((4, len(texts)), np.int64)
+        for kind, cells, bounds in _ngrams(texts, words):
+            sums[kind] += _sums(self.units[cells], bounds)
+        total = (sums / _ngram_counts(texts, words)).sum(axis=0)
+        return sigmoid(self.slope * _SCALE / _UNIT * total + self.intercept)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, limit: int = 2500) -> QualityModel:
@@ -72,11 +89,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, limit: int = 2500) -> Qual
             for texts in chunks(batch.column(0)):
                 rows: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
                 shares: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
-                for cells, bounds in _ngrams(texts, split_words(texts)):
+                words = split_words(texts)
+                n = _ngram_counts(texts, words)
+                for kind, cells, bounds in _ngrams(texts, words):
                     for i in range(len(texts)):
                         found, counts = np.unique(cells[bounds[i]:bounds[i + 1]], return_counts=True)
                         rows[i].append(found.astype(np.int32))
-                        shares[i].append((counts / max(1, counts.sum())).astype(np.float32))
+                        shares[i].append((counts / n[kind, i]).astype(np.float32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(texts.first, len(texts)),
                      pa.array([np.concatenate(r).tobytes() for r in rows], pa.binary()),
