@@ -63,9 +63,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     target 0 and no copies. Repeated rows count, and are drawn, on their own.
     """
     kept = [F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept")] if keep else []
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *kept)
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text"), *kept)
     order = [F.col("source").asc_nulls_last(), F.col("size").asc(), F.xxhash64("doc_id", F.lit(seed)).asc(),
-             F.col("doc_id").asc()]
+             F.col("doc_id").asc(), F.col("text").asc()]
     placed = number_rows(sized, order, "place")
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first_place"))
     targets = source_targets(sources.select("source", "source_size"), weights, share, most)
