@@ -2,15 +2,18 @@
 
 The strict patterns find well-formed e-mail addresses, IP addresses, card and phone numbers; what they
 find is always kept. High-recall patterns then propose spans written in other ways (``name [at] host``,
-``0049 ...``, ``4111.1111...``), which may overlap. Trees score each by its format and its surroundings,
-and for each kind a calibrated threshold decides. They are trained on the corpus's own strict finds,
-rewritten in looser forms (to be found) and in broken ones (to be left alone).
+``0049 ...``, ``4111.1111...``) and values of passwords, keys and tokens, which have no strict pattern. Spans may
+overlap. Trees score each by its format and its surroundings, and for each kind a calibrated threshold decides. They are
+trained on the corpus's own strict finds, rewritten in looser forms (to be found) and in broken ones (to be left alone),
+and on finds and secrets made up for training.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from base64 import b64encode
+from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,7 +27,8 @@ from regweave.llm.boosting import BoostedTrees
 from regweave.llm.classify import fit_dense, sigmoid
 from regweave.session import stored
 
-KINDS = ("email", "ip", "card", "phone")
+STRICT_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*STRICT_KINDS, "secret")
 Span = tuple[int, int, int]  # kind, start, end (exclusive), in characters
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -77,6 +81,9 @@ _LOOSE = {
     3: re.compile(r"(?<![0-9A-Za-z])(?:(?:00[1-9]|\([0-9])[ ()./0-9-]{7,21}[0-9]"
                   r"|(?<![0-9][ ./-])(?=(?:[ ./-]?[0-9]){7,15}(?![ ./-]?[0-9]))[0-9]{1,5}(?:[ ./-][0-9]{2,8}){1,5})(?![0-9A-Za-z])"),
 }
+# A name for something secret, a sign that gives it a value, and the value.
+_SECRET = re.compile(r"(?:passw(?:or)?d|passphrase|secret|token|credential|(?:api|access|private|auth)[ _-]?key)s?[\"']?"
+                     r"\s{0,3}(?::=|=>|[:=]|\bis\b)\s{0,3}(?:[\"']|bearer ){0,2}([^\s\"',;<>()]{4,300})", re.IGNORECASE)
 _HINT = re.compile(r"mail|contact|phone|tel|call|fax|mobil|card|visa|iban|pay|host|server|addr", re.IGNORECASE)
 
 
@@ -84,7 +91,10 @@ def loose_spans(text: str) -> list[Span]:
     """Whatever might be personal data in another form; spans of different kinds may overlap."""
     kinds = [0, 1] if re.search(r"at ?[\])]|[\[(](?:\.|dot)[\])]", text, re.IGNORECASE) else []
     kinds += [2, 3] if re.search(r"[0-9]{2}", text) else []
-    return [(kind, *m.span()) for kind in kinds for m in _LOOSE[kind].finditer(text)]
+    found = [(kind, *m.span()) for kind in kinds for m in _LOOSE[kind].finditer(text)]
+    if "=" in text or ":" in text or " is " in text:
+        found += [(4, *m.span(1)) for m in _SECRET.finditer(text)]
+    return found
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -99,6 +109,7 @@ def features(text: str, span: Span) -> list[float]:
             own.startswith("00"), own.count("(") == own.count(")"), len(re.findall(r"\.|dot", own)),
             max((int(g) for g in re.findall(r"[0-9]{1,9}", own)), default=0) <= 255,
             bool(_HINT.search(text, max(0, start - 30), start)),
+            len(re.findall(r"[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]|[^0-9A-Za-z.]", own)), text[start - 1:start] in ("'", '"', "=", ":"),
             text[start - 1:start].isalnum() or text[end:end + 1].isalnum()]
 
 
@@ -135,18 +146,39 @@ class SpanModel:
 
     def more_spans(self, text: str, strict: Sequence[Span]) -> list[Span]:
         """Accepted candidates that overlap no strict span and no likelier candidate."""
-        taken = list(strict)
-        candidates = [c for c in loose_spans(text) if not any(c[1] < b and a < c[2] for _, a, b in taken)]
+        taken = _Taken()
+        for _, start, end in sorted(strict, key=lambda s: s[1:]):
+            taken.add(start, end)
+        candidates = [c for c in loose_spans(text) if taken.free(*c[1:])]
         if not candidates:
             return []
         chances = sigmoid(self.slope * self.trees.score(np.array([features(text, c) for c in candidates], float)) + self.intercept)
         out: list[Span] = []
         for chance, span in sorted(zip(chances, candidates, strict=True), key=lambda x: (-x[0], x[1])):
-            if chance >= self.thresholds[span[0]] and not any(span[1] < b and a < span[2] for _, a, b in out):
+            if chance >= self.thresholds[span[0]] and taken.free(*span[1:]):
+                taken.add(*span[1:])
                 out.append(span)
         return out
 
 
+class _Taken:
+    """Stretches of a text, in order, that further spans must not overlap."""
+
+    def __init__(self) -> None:
+        self.stretches: list[tuple[int, int]] = []
+
+    def free(self, start: int, end: int) -> bool:
+        at = bisect_left(self.stretches, (end,))
+        return at == 0 or self.stretches[at - 1][1] <= start
+
+    def add(self, start: int, end: int) -> None:
+        """Add a free stretch, or one that starts no earlier than the last one."""
+        if self.stretches and start < self.stretches[-1][1] and start >= self.stretches[-1][0]:
+            self.stretches[-1] = self.stretches[-1][0], max(end, self.stretches[-1][1])
+        else:
+            insort(self.stretches, (start, end))
+
+
 def strict_finds(docs: DataFrame, limit: int) -> DataFrame:
     """Draw at most ``limit`` different strict finds of each kind from all texts, the first by hash.
 
@@ -155,7 +187,7 @@ def strict_finds(docs: DataFrame, limit: int) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first: list[dict[str, tuple[int, str, str]]] = [{} for _ in KINDS]
+        first: list[dict[str, tuple[int, str, str]]] = [{} for _ in STRICT_KINDS]
         for batch in batches:
             for text in batch.column(0):
                 text = text.as_py() or ""
@@ -173,10 +205,39 @@ def strict_finds(docs: DataFrame, limit: int) -> DataFrame:
 
     finds = stored(docs.select("text").mapInArrow(find, "kind long, found string, hash long, before string, after string"), "finds")
     finds = finds.groupBy("kind", "hash", "found").agg(F.min(F.struct("before", "after")).alias("around"))
-    drawn = [finds.filter(F.col("kind") == kind).orderBy("hash", "found").limit(limit) for kind in range(len(KINDS))]
+    drawn = [finds.filter(F.col("kind") == kind).orderBy("hash", "found").limit(limit) for kind in range(len(STRICT_KINDS))]
     return reduce(DataFrame.unionByName, drawn).select("kind", "found", "around.before", "around.after")
 
 
+def _made_up_finds(n: int = 200) -> Iterator[tuple[int, str, str, str]]:
+    """Strict finds made up for training, as a corpus may hold few of a kind."""
+    for i in range(n):
+        digest = hashlib.sha512(f"find {i}".encode()).digest()
+        digits = str(int.from_bytes(digest))
+        words = re.sub("[^a-z]", "", b64encode(digest).decode().lower())
+        card = next(d for k in range(10) if luhn(d := f"{i % 4 + 3}{digits[:14]}{k}"))
+        before, after = f"{words[:5]} {words[5:9]} ", f" {words[9:14]}"
+        finds = f"{words[:4 + i % 5]}.{digits[:2]}@{words[9:16]}.com", ".".join(str(b) for b in digest[:4]), card, f"+{i % 89 + 10} {digits[:3]} {digits[3:10]}"
+        yield from ((kind, found, before, after) for kind, found in enumerate(finds))
+
+
+def _secret_examples(n: int = 400) -> Iterator[tuple[list[float], bool]]:
+    """Made-up secrets in several notations, and plain words and numbers in their place."""
+    names = ("password", "token", "api_key", "secret", "Passwd", "access key", "auth-key", "credentials")
+    forms = ("{} = \"{}\" and", "{}: {}\n", "{}={}", "\"{}\": \"{}\",", "the {} is {} .", "{} := '{}'", "{} => {};")
+    for i in range(n):
+        digest = hashlib.sha512(str(i).encode())
+        base64 = b64encode(digest.digest()).decode().rstrip("=")
+        words = re.sub("[^a-z]", "", base64.lower())
+        values = ((digest.hexdigest()[:(16, 32, 40, 64)[i % 4]], True), (base64[:12 + i % 40], True), (f"{words[:5 + i % 4].title()}{i % 90 + 10}!", True),
+                  (words[:4 + i % 9], False), (words[:3 + i % 9].title() + ".", False), (str(i * i + 1000), False), (f"{words[:4]}-{words[4:9]}", False))
+        for k, (value, secret) in enumerate(values):
+            text = forms[(i + k) % len(forms)].format(names[(i // 7 + k) % len(names)], value)
+            for c in loose_spans(text):
+                if c[0] == 4:
+                    yield features(text, c), secret
+
+
 def _examples(kind: int, found: str, before: str, after: str) -> Iterator[tuple[list[float], bool]]:
     """Candidates in a strict find's rewritten forms, and whether each is to be accepted."""
     for label, forms in enumerate(reversed(_rewritten(kind, found))):
@@ -188,12 +249,10 @@ def _examples(kind: int, found: str, before: str, after: str) -> Iterator[tuple[
 
 
 def train_spans(docs: DataFrame, limit: int = 1000) -> SpanModel:
-    """Train on at most ``limit`` different strict finds of each kind, drawn from all texts."""
-    finds = sorted(map(tuple, strict_finds(docs, limit).collect()))
-    sample = [example for find in finds for example in _examples(*find)]
+    """Train on at most ``limit`` different strict finds of each kind, drawn from all texts, and on made-up ones."""
+    finds = [*sorted(map(tuple, strict_finds(docs, limit).collect())), *_made_up_finds()]
+    sample = [*(example for find in finds for example in _examples(*find)), *_secret_examples()]
     x, y = np.array([e[0] for e in sample], float), np.array([e[1] for e in sample], float)
-    if len(np.unique(y)) < 2:
-        return SpanModel(BoostedTrees(), 1.0, -40.0, (1.0,) * len(KINDS))
     held = np.random.default_rng(len(x)).random(len(x)) < 0.25
     trees = BoostedTrees.fit(x[~held], y[~held])
     scores = trees.score(x[held])
@@ -226,12 +285,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel, redacted: bool = False
     """Find personal data in every whole text.
 
     ``docs`` has ``text`` and the columns named in ``keep``, which come back in a struct ``kept``; others are ignored.
-    Adds ``n_email``, ``n_ip``, ``n_card``, ``n_phone`` and ``base_sha256`` (both of the strict finds only), ``spans`` (all,
-    as ``kind:start:end`` in characters) and, if asked for, the ``redacted`` text. Null texts hold nothing, and
-    stay null when redacted.
+    Adds ``n_email``, ``n_ip``, ``n_card``, ``n_phone`` and ``base_sha256`` (both of the strict finds only), ``n_spans`` and
+    ``spans`` (all, as ``kind:start:end`` in characters) and, if asked for, the ``redacted`` text. Null texts hold
+    nothing, and stay null when redacted.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
-    names = [*(f"n_{kind}" for kind in KINDS), "base_sha256", "spans", *(["redacted"] if redacted else [])]
+    names = [*(f"n_{kind}" for kind in STRICT_KINDS), "n_spans", "base_sha256", "spans", *(["redacted"] if redacted else [])]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,11 +299,11 @@ def find_personal_data(docs: DataFrame, model: SpanModel, redacted: bool = False
                 text = text.as_py()
                 strict = strict_spans(text or "")
                 spans = sorted(strict + shipped.value.more_spans(text or "", strict))
-                row = [*(sum(s[0] == kind for s in strict) for kind in range(len(KINDS))),
+                row = [*(sum(s[0] == kind for s in strict) for kind in range(len(STRICT_KINDS))), len(spans),
                        hashlib.sha256(span_list(strict).encode()).hexdigest(), span_list(spans)]
                 rows.append([*row, redact(text, spans) if text else text] if redacted else row)
             if rows:
-                types = [*[pa.int64()] * len(KINDS), *[pa.string()] * (len(names) - len(KINDS))]
+                types = [pa.int64() if name.startswith("n_") else pa.string() for name in names]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), *[pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]],
                     ["kept", *names])
@@ -265,4 +324,4 @@ def redact_documents(docs: DataFrame) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in all documents: counts, and where it stands."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return find_personal_data(docs, train_spans(docs)).select("kept.doc_id", *[f"n_{k}" for k in KINDS], "base_sha256", "spans")
+    return find_personal_data(docs, train_spans(docs)).select("kept.doc_id", *[f"n_{k}" for k in STRICT_KINDS], "n_spans", "base_sha256", "spans")
