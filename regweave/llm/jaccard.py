@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,22 @@ from regweave.llm.words import chunks, shingle_sets
 from regweave.operators.clusters import connected_components
 from regweave.session import stored
 
-COUNT_CELLS = 1 << 24
+COUNT_CELLS = 1 << 22
 _BLOCK = 1 << 14
 
 
+@contextmanager
+def _short_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send so many rows at once to Python workers, as rows hold whole texts or sets of n-grams."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     """One bit for each cell of n-gram hashes: whether far more documents than usual have one of its n-grams."""
 
@@ -203,6 +216,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     texts without words have an empty set and stay alone. Rows that share a ``doc_id`` count as one
     document; a row with a null ``doc_id`` has a null group and links nothing.
     """
+    with _short_batches(docs.sparkSession):  # all Python work ends in stored tables
+        return _groups(docs, words, percent)
+
+
+def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     profiles = stored(_profiles(docs, words, percent), "profiles")
     known = profiles.filter(F.col("id").isNotNull() & F.col("digest").isNotNull())
     copies = stored(known.groupBy("digest").agg(F.min("id").alias("least"), F.count("*").alias("n"))
@@ -250,7 +268,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     own = profiles.select("id", "size", "digest").join(copies, "digest", "left").withColumn("least", F.coalesce("least", "id"))
     return (own.join(groups, F.col("least") == F.col("node"), "left")
             .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
-                    F.coalesce("component", "least").alias("component_id")))
+                    F.when(F.col("id").isNotNull(), F.coalesce("component", "least")).alias("component_id")))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -264,10 +282,10 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> Data
     if not mixed.isEmpty():
         key = F.when(key.isNotNull(), F.struct("doc_id", digest.alias("digest")))
     least = (similar_groups(docs.select(key.alias("doc_id"), "text"), words, percent).filter("doc_id = component_id")
-             .select(F.col("doc_id").alias("_least")).distinct())
-    kept = (docs.withColumn("_key", key).join(stored(least, "kept"), F.col("_key") == F.col("_least"), "left_semi")
-            .dropDuplicates(["_key"]).drop("_key"))
-    return kept.unionByName(docs.filter(F.col("doc_id").isNull()))
+             .select(F.col("doc_id").alias("least")).distinct())
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+    kept = rows.join(stored(least, "kept"), F.col("key") == F.col("least"), "left_semi").dropDuplicates(["key"])
+    return kept.unionByName(rows.filter(F.col("key").isNull())).select("row.*")
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:

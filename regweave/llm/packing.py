@@ -34,7 +34,8 @@ from regweave.operators.ordering import number_rows
 from regweave.session import stored
 
 GROUPS = 256
-KNOWN_WORDS = 1_000_000  # a worker forgets its words' ids beyond so many
+_AT_ONCE = 1 << 20  # bytes of text, whose repeated words are looked up once
+KNOWN_WORDS = 500_000  # a worker forgets its words' ids beyond so many
 
 
 class WordEncoder:
@@ -104,7 +105,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shipped.value)
         for batch in batches:
-            for texts in chunks(batch.column(1)):
+            for texts in chunks(batch.column(1), _AT_ONCE):
                 ids, bounds = encoder.ids(texts)
                 rows = []
                 for i in range(len(texts)):
