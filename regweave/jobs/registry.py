@@ -18,7 +18,7 @@ from regweave.operators.clusters import connected_components
 from regweave.operators.identity import last_id
 from regweave.operators.quality import approx_profile, check_not_null, check_one_to_many, check_one_to_one
 from regweave.plans.common import PATIENT_ID_PREFIX
-from regweave.plans.registry import (SourceJob, export_registry, merge_registry, run_registry, run_source_job,
+from regweave.plans.registry import (SourceJob, dated_table, export_registry, merge_registry, run_registry, run_source_job,
                                      source_ids)
 from regweave.session import scratch_folder
 
@@ -58,7 +58,7 @@ def registry_checks(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_
     """The seven registry checks of a run (dictionary, codebook, one-to-many twice, temporal three times), as stored."""
     out = output_root or scratch_folder(spark, "registry-run")
     registry_full_run(spark, root, run_date, out)
-    return spark.read.parquet(f"{out}/quality_report/run_date={run_date:%Y-%m-%d}")
+    return dated_table(spark, f"{out}/quality_report", run_date).read()
 
 
 def _source_run(spark: SparkSession, root: str, name: str, run_date: dt.date, output_root: str | None) -> DataFrame:

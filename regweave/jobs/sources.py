@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +41,20 @@ def germ_cell_rows(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_R
                             table(spark, root, "gct_diagnosis"), table(spark, root, "value_crosswalk"), run_date)
 
 
-def xenograft_rows(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Xenograft patients with their diagnosis group and the images of their samples."""
-    items = table(spark, root, "pdx_material")
+def _xenograft_rows(read: Callable[[str], DataFrame], run_date: dt.date) -> DataFrame:
+    items = read("pdx_material")
 
     def of_type(kind: str, key: str, parent: str) -> DataFrame:
         return items.filter(F.col("item_type") == kind).select(F.col("item_id").alias(key), F.col("parent_id").alias(parent))
 
-    return xenograft_source(table(spark, root, "pdx_patient"), of_type("procedure", "sys_procedure_id", "PatientID"),
+    return xenograft_source(read("pdx_patient"), of_type("procedure", "sys_procedure_id", "PatientID"),
                             of_type("sample", "sys_sample_id", "sys_procedure_id"), of_type("image", "image_id", "sys_sample_id"),
-                            table(spark, root, "dx_hierarchy"), run_date)
+                            read("dx_hierarchy"), run_date)
+
+
+def xenograft_rows(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Xenograft patients with their diagnosis group and the images of their samples."""
+    return _xenograft_rows(lambda name: table(spark, root, name), run_date)
 
 
 def solid_tumor_rows(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -57,6 +62,16 @@ def solid_tumor_rows(spark: SparkSession, root: str, run_date: dt.date = DEFAULT
     return solid_tumor_source(table(spark, root, "solid_clinical"), table(spark, root, "value_crosswalk"), run_date)
 
 
+def later_source_rows(read: Callable[[str], DataFrame], run_date: dt.date) -> list[DataFrame]:
+    """The rows of all sources but the core site, in numbering order, from the tables that ``read`` returns by name."""
+    crosswalk = read("value_crosswalk")
+    return [osteosarcoma_source(read("ose_clinical"), crosswalk, run_date),
+            cohort_source(read("rms_clinical"), read("rms_events"), read("pathology_image"), crosswalk, run_date),
+            _xenograft_rows(read, run_date),
+            germ_cell_source(read("gct_patient"), read("gct_followup"), read("gct_diagnosis"), crosswalk, run_date),
+            solid_tumor_source(read("solid_clinical"), crosswalk, run_date)]
+
+
 # Reference SQL (DuckDB) for the source jobs at the default run date; tests compare each job with it.
 _CROSSWALK_RULES = ("SELECT source_name, source_var_name, source_var_value, "
                     "arg_max(destination_var_value, line_no) AS dest FROM value_crosswalk "

@@ -17,6 +17,7 @@ from regweave.operators.quality import check_codebook, check_not_null, quality_r
 from regweave.plans.common import PATIENT_ID_PREFIX, PATIENT_ID_WIDTH
 from regweave.session import stored
 from regweave.sources.csv import read_csv, write_csv
+from regweave.sources.published import PublishedTable
 from regweave.sources.snapshots import SnapshotStore
 
 SID = "system_patient_id"
@@ -136,6 +137,28 @@ def refresh_registry(previous: DataFrame, core: DataFrame, sources: Sequence[Dat
     return core_rows.unionByName(later).distinct()
 
 
+LEDGER = [SID, RECORD, KEY, "source_project", "pathimg"]
+
+
+def refresh_store(spark: SparkSession, root: str, core: DataFrame, sources: Sequence[DataFrame], spec: TableSpec) -> DataFrame:
+    """Bring the registry stored under ``root`` up to date with a run's outputs; the first run builds it.
+
+    Next to the registry, a ledger keeps every ID ever issued with the keys that it was last used for. New keys are numbered
+    after all of them, and a patient whose rows vanish and return has the same ID as before. The ledger is published
+    first: after a stop in between, the next run finds the IDs that were meant for its new keys. A run with the
+    same inputs publishes the same rows.
+    """
+    registry, ledger = (PublishedTable(spark, f"{root.rstrip('/')}/{name}") for name in ("registry", "issued_ids"))
+    issued = ledger.read() if ledger.versions() else None
+    rows = merge_registry(core, sources, spec) if issued is None else refresh_registry(issued, core, sources, spec)
+    written = registry.write(rows)
+    used = registry.read({"folders": [written], "schema": rows.schema.json()}).select(LEDGER).distinct()
+    if issued is not None:
+        used = used.unionByName(issued.join(used.select(SID).distinct(), SID, "left_anti"))
+    ledger.replace(used)
+    return registry.read(registry.publish([written], rows.schema))
+
+
 def registry_report(registry: DataFrame, spec: TableSpec) -> DataFrame:
     """The seven registry checks as one findings table (check, subject, n_violations, passed)."""
     return quality_report(registry, spec, ID_PAIRS, AGE_ORDER)
@@ -155,14 +178,9 @@ class SourceJob:
     build: Callable[[dt.date], DataFrame]
 
 
-def _overwrite_partition(df: DataFrame, path: str, run_date: dt.date, source: str | None = None) -> None:
-    """Replace one run date's (and source's) partition folder, even when ``df`` is empty."""
-    target = f"{path}/run_date={run_date:%Y-%m-%d}" + (f"/source={source}" if source else "")
-    df.write.mode("overwrite").parquet(target)
-
-
-def _read_date(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
-    return spark.read.parquet(f"{path}/run_date={run_date:%Y-%m-%d}")
+def dated_table(spark: SparkSession, path: str, run_date: dt.date, source: str | None = None) -> PublishedTable:
+    """A run's output for one date (and source); a rerun replaces it once the new rows are complete."""
+    return PublishedTable(spark, f"{path}/run_date={run_date:%Y-%m-%d}" + (f"/source={source}" if source else ""))
 
 
 def run_source_job(spark: SparkSession, job: SourceJob, output_root: str, run_date: dt.date,
@@ -175,27 +193,24 @@ def run_source_job(spark: SparkSession, job: SourceJob, output_root: str, run_da
     """
     root = output_root.rstrip("/")
     store = SnapshotStore(spark, f"{root}/snapshots")
-    store.write(job.build(run_date), job.name, run_date)
-    stored = store.read(job.name, run_date)
-    _overwrite_partition(check_codebook(stored, spec), f"{root}/source_checks/codebook", run_date, job.name)
-    _overwrite_partition(check_not_null(stored, spec), f"{root}/source_checks/not_null", run_date, job.name)
-    return stored
+    rows = store.write(job.build(run_date), job.name, run_date)
+    for name, check in (("codebook", check_codebook), ("not_null", check_not_null)):
+        dated_table(spark, f"{root}/source_checks/{name}", run_date, job.name).replace(check(rows, spec))
+    return rows
 
 
 def run_registry(spark: SparkSession, output_root: str, run_date: dt.date, jobs: Sequence[SourceJob],
                  spec: TableSpec) -> DataFrame:
     """Run one date end to end: source jobs, their checks and snapshots, merge, report and export.
 
-    The first job must be the core job. Every write replaces the run date's own partition, so
-    starting again after a stop converges to the same stored outputs, and other dates stay as
-    they were. The registry is written before it is checked. Returns the registry as read back
+    The first job must be the core job. Every output replaces that of the same run date once it is
+    complete, so starting again after a stop converges to the same stored outputs, and other dates stay as they were. The registry is written before it is checked. Returns the registry as read back
     from its table.
     """
     root = output_root.rstrip("/")
     outputs = [run_source_job(spark, job, root, run_date, spec) for job in jobs]
     merged = merge_registry(outputs[0], outputs[1:], spec)
-    _overwrite_partition(merged, f"{root}/registry", run_date)
-    registry = _read_date(spark, f"{root}/registry", run_date)
-    _overwrite_partition(registry_report(registry, spec), f"{root}/quality_report", run_date)
+    registry = dated_table(spark, f"{root}/registry", run_date).replace(merged)
+    dated_table(spark, f"{root}/quality_report", run_date).replace(registry_report(registry, spec))
     export_registry(registry, f"{root}/export/run_date={run_date:%Y-%m-%d}", spec)
     return registry
