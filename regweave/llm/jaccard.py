@@ -20,13 +20,13 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regweave.llm.batches import short_batches
 from regweave.llm.idfilter import id_cell, id_filter, keep_marked
 from regweave.llm.words import chunks, shingle_sets
 from regweave.operators.clusters import connected_components
@@ -36,18 +36,6 @@ COUNT_CELLS = 1 << 22
 _BLOCK = 1 << 14
 
 
-@contextmanager
-def _short_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Send so many rows at once to Python workers, as rows hold whole texts or sets of n-grams."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     """One bit for each cell of n-gram hashes: whether far more documents than usual have one of its n-grams."""
 
@@ -216,7 +204,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     texts without words have an empty set and stay alone. Rows that share a ``doc_id`` count as one
     document; a row with a null ``doc_id`` has a null group and links nothing.
     """
-    with _short_batches(docs.sparkSession):  # all Python work ends in stored tables
+    with short_batches(docs.sparkSession):  # all Python work ends in stored tables
         return _groups(docs, words, percent)
 
 

@@ -17,17 +17,18 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regweave.llm.batches import short_batches
 from regweave.llm.tokens import load_encoder
 from regweave.llm.words import Texts, chunks, split_words
 from regweave.operators.ordering import number_rows
@@ -35,7 +36,7 @@ from regweave.session import stored
 
 GROUPS = 256
 _AT_ONCE = 1 << 20  # bytes of text, whose repeated words are looked up once
-KNOWN_WORDS = 500_000  # a worker forgets its words' ids beyond so many
+KNOWN_WORDS = 300_000  # a worker forgets its words' ids beyond so many
 
 
 class WordEncoder:
@@ -58,7 +59,20 @@ class WordEncoder:
                 self.kinds[code] = 2
         self.marks = np.zeros(256, bool)
         self.marks[[ord(c) for c in special if c.isascii() and not c.isalpha()]] = True
-        self.known: dict[int, bytes] = {}  # by hash; bytes, as many small lists slow Python down
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known pieces: their hashes in order, where their ids begin in ``flat``, and how many they are."""
+        self.hashes, self.begins, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.flat = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        encoded = self.encode(pieces)
+        counts = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, len(self.flat) + np.cumsum(counts) - counts)
+        self.hashes, self.counts = np.insert(self.hashes, at, hashes), np.insert(self.counts, at, counts)
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum()))])
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Return all ids in order, and where each text's begin."""
@@ -68,22 +82,18 @@ class WordEncoder:
         for i, a, b in zip(marked.tolist(), words.starts[marked].tolist(), words.ends[marked].tolist(), strict=True):
             words.hashes[i] = int.from_bytes(blake2b(raw[a:b], digest_size=8).digest())
         found, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        keys, known = found.tolist(), self.known
-        new = [i for i, key in enumerate(keys) if key not in known]
-        at = first[new]
-        spelled = [raw[a:b].decode("utf-8", "replace")
-                   for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
-        for i, ids in zip(new, self.encode(spelled), strict=True):
-            known[keys[i]] = array("I", ids).tobytes()
-        encoded = [known[key] for key in keys]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        flat = np.frombuffer(b"".join(encoded), np.uint32)
-        counts = sizes[which]
+        if len(self.hashes) > KNOWN_WORDS:
+            self._forget()
+        at = np.searchsorted(self.hashes, found)
+        new = np.append(self.hashes, np.uint64(0))[at] != found
+        new |= at == len(self.hashes)
+        if new.any():
+            self._learn(found[new], [raw[a:b].decode("utf-8", "replace") for a, b in
+                                     zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)])
+            at = np.searchsorted(self.hashes, found)
+        counts = self.counts[at][which].astype(np.int64)
         ends = np.cumsum(counts)
-        begins = (np.cumsum(sizes) - sizes)[which]
-        out = flat[np.repeat(begins - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
+        out = self.flat[np.repeat(self.begins[at][which] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
         return out, np.concatenate(([0], ends))[words.firsts]
 
 
@@ -212,7 +222,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048) ->
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns the columns of ``tokenised_pieces`` with
     ``sequence_id`` and ``offset``, the piece's place. Repeated rows are packed each on their own.
     """
-    pieces = stored(tokenised_pieces(docs, tokenizer_path, length), "pieces")
+    with short_batches(docs.sparkSession):
+        pieces = stored(tokenised_pieces(docs, tokenizer_path, length), "pieces")
     counts = np.zeros(length + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most one row for each length
         counts[row["length"]] = row["count"]
