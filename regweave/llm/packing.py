@@ -17,11 +17,11 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ from regweave.session import stored
 
 GROUPS = 256
 _AT_ONCE = 1 << 20  # bytes of text, whose repeated words are looked up once
+_PIECES = 1000
 KNOWN_WORDS = 300_000  # a worker forgets its words' ids beyond so many
 
 
@@ -67,12 +68,13 @@ class WordEncoder:
         self.flat = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        encoded = self.encode(pieces)
+        # In parts, as the library's results are far larger than the ids in them.
+        encoded = [array("I", ids) for lo in range(0, len(pieces), _PIECES) for ids in self.encode(pieces[lo:lo + _PIECES])]
         counts = np.fromiter(map(len, encoded), np.int32, len(encoded))
         at = np.searchsorted(self.hashes, hashes)
         self.begins = np.insert(self.begins, at, len(self.flat) + np.cumsum(counts) - counts)
         self.hashes, self.counts = np.insert(self.hashes, at, hashes), np.insert(self.counts, at, counts)
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum()))])
+        self.flat = np.concatenate([self.flat, np.frombuffer(b"".join(encoded), np.uint32)])
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Return all ids in order, and where each text's begin."""
