@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regweave.session import stored
+
 # Rules per column compiled into a literal map; more are applied through a join.
 MAX_LITERAL_RULES = 10_000
 
@@ -146,34 +148,23 @@ def recode_values(df: DataFrame, rules: Mapping[str, Mapping[str, str]]) -> Data
 
 
 def forward_fill(df: DataFrame, col: str, order_by: str, out_col: str | None = None,
-                 n_buckets: int | None = None) -> DataFrame:
+                 n_ranges: int | None = None) -> DataFrame:
     """Carry the last non-null ``col`` down in ``order_by`` order (a sparse outline column).
 
-    The ordering column is cut into contiguous ranges by value. Each range fills itself with a
-    window partitioned by range, and the last non-null value of every earlier range (one row per
-    range) fills what is still empty at the start of a range. No window spans the whole table.
+    Spark cuts the rows into ranges of about equal row count, however the ordering values are
+    spread (``n_ranges``: the session's number of shuffle partitions unless given). Each range
+    fills itself, and the last value of the ranges before it fills what is still empty at its start.
     """
     out_col = out_col or col
-    spark = df.sparkSession
-    bounds = df.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
-        return df.withColumn(out_col, F.col(col))
-    n_buckets = n_buckets or max(1, min(4096, bounds["n"] // 1_000_000 + 1))
-    lo, hi = float(bounds["lo"]), float(bounds["hi"])
-    width = (hi - lo) / n_buckets if hi > lo else 1.0
-    bucket = F.least(F.floor((F.col(order_by).cast("double") - F.lit(lo)) / F.lit(width)),
-                     F.lit(n_buckets - 1)).cast("int")
-    staged = df.withColumn("_ff_bucket", bucket)
-    inside = Window.partitionBy("_ff_bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = staged.withColumn("_ff_local", F.last(col, ignorenulls=True).over(inside))
-    last_per_bucket = (staged.filter(F.col(col).isNotNull()).groupBy("_ff_bucket")
-                       .agg(F.max_by(col, order_by).alias("_ff_last")))
-    # One row per bucket: carry each bucket's last value into the following buckets.
-    carry_window = Window.orderBy("_ff_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.broadcast(spark.range(n_buckets).select(F.col("id").cast("int").alias("_ff_bucket"))
-                          .join(last_per_bucket, "_ff_bucket", "left")
-                          .select("_ff_bucket", F.last("_ff_last", ignorenulls=True).over(carry_window).alias("_ff_carry")))
-    filled = staged.join(carried, "_ff_bucket", "left")
+    cut = [n_ranges, order_by] if n_ranges else [order_by]
+    placed = stored(df.repartitionByRange(*cut).withColumn("_ff_range", F.spark_partition_id()), "fill-ranges")
+    inside = Window.partitionBy("_ff_range").orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row for each range, so the window over them and the join with them stay small.
+    lasts = placed.groupBy("_ff_range").agg(
+        F.max_by(col, F.when(F.col(col).isNotNull(), F.struct(order_by))).alias("_ff_last"))
+    before = Window.orderBy("_ff_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select("_ff_range", F.last("_ff_last", ignorenulls=True).over(before).alias("_ff_carry"))
+    filled = placed.withColumn("_ff_local", F.last(col, ignorenulls=True).over(inside)).join(F.broadcast(carried), "_ff_range")
     return _put(filled, df.columns, out_col, F.coalesce("_ff_local", "_ff_carry"))
 
 

@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regweave.functions.text import strip
+from regweave.operators.identity import number_within
+from regweave.session import stored
+
+# Rows of one key and table that are paired in one task.
+BLOCK_ROWS = 1_000
 
 
 def count_by(df: DataFrame, key: str, count_col: str = "n") -> DataFrame:
@@ -76,15 +81,31 @@ def values_not_in(df: DataFrame, key: str, other: DataFrame, other_key: str, cou
     return counts.join(existing, counts[f"`{key}`"] == existing["_vni_key"], "left_anti")
 
 
-def expand_children(parent: DataFrame, key: str, first: DataFrame, second: DataFrame) -> DataFrame:
+def _pair_blocks(left: DataFrame, right: DataFrame, key: str, heavy: DataFrame, side: int) -> DataFrame:
+    """All pairings of the rows of ``heavy`` keys, in tasks of at most ``side`` times ``side`` pairs.
+
+    Each table's rows are numbered within their key and cut into blocks of ``side`` rows. Each block is
+    copied once for every block of the other table, and two blocks meet under a number of their own.
+    """
+    def blocks(df: DataFrame, own: str, other: str, n_other: str) -> DataFrame:
+        numbered = number_within(df.join(heavy.select(key), key, "left_semi").select(df.columns), [key], [], "_pb_n")
+        copies = F.sequence(F.lit(0).cast("long"), F.floor((F.col(n_other) - 1) / side))
+        return (numbered.join(heavy.select(key, n_other), key)
+                .select(*df.columns, F.floor((F.col("_pb_n") - 1) / side).alias(own), F.explode(copies).alias(other)))
+
+    return blocks(left, "_pb_left", "_pb_right", "_pb_n_right").join(
+        blocks(right, "_pb_right", "_pb_left", "_pb_n_left"), [key, "_pb_left", "_pb_right"])
+
+
+def expand_children(parent: DataFrame, key: str, first: DataFrame, second: DataFrame,
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every parent row times every pairing of its rows in two child tables.
 
     A parent with f first-table rows and s second-table rows yields max(1, f) * max(1, s) rows;
     a missing side is null. Child rows of unknown parents are dropped, and null keys never match.
 
-    The first child is joined with an inner join and the parents without first-table rows are
-    added back through an anti join, so the skew-prone child side is always the streamed side
-    of its join, which adaptive execution can split when one key holds many rows.
+    Keys with more than ``block_rows`` squared pairings are paired block by block, so that one parent's
+    pairings are spread over many tasks of even size.
     """
     parent_cols = [c for c in parent.columns]
     first_cols = [c for c in first.columns if c != key]
@@ -96,7 +117,13 @@ def expand_children(parent: DataFrame, key: str, first: DataFrame, second: DataF
     without_first = without_first.select(*parent_cols, *[F.lit(None).cast(first.schema[c].dataType).alias(c)
                                                           for c in first_cols])
     level1 = with_first.unionByName(without_first)
-    return level1.join(second, key, "left").select(*parent_cols, *first_cols, *second_cols)
+    out = [*parent_cols, *first_cols, *second_cols]
+    heavy = stored(count_by(level1, key, "_pb_n_left").join(count_by(second, key, "_pb_n_right"), key)
+                   .filter(F.col("_pb_n_left").cast("double") * F.col("_pb_n_right") > block_rows ** 2), "heavy-keys")
+    if heavy.isEmpty():
+        return level1.join(second, key, "left").select(*out)
+    light = level1.join(heavy, key, "left_anti").join(second.join(heavy, key, "left_anti"), key, "left")
+    return light.select(*out).unionByName(_pair_blocks(level1, second, key, heavy, block_rows).select(*out))
 
 
 def resolve_owner(leaf: DataFrame, leaf_key: str, hops: list[tuple[DataFrame, str, str]], owner_col: str) -> DataFrame:

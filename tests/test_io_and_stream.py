@@ -26,6 +26,14 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     shutil.rmtree(out)
 
 
+def test_csv_ranges_are_written_in_order(spark):
+    out = tempfile.mkdtemp(prefix="regweave-csv-")
+    write_csv(spark.range(5000).repartition(7).selectExpr("format_string('%05d', id) AS id"), out + "/t", order_by=["id"])
+    (file,) = Path(out, "t").glob("part-*.csv")
+    assert file.read_text(encoding="utf-8").split() == ["id", *(f"{i:05}" for i in range(5000))]
+    shutil.rmtree(out)
+
+
 def test_snapshot_rerun_replaces_only_its_partition(spark):
     out = tempfile.mkdtemp(prefix="regweave-snap-")
     store = SnapshotStore(spark, out)

@@ -137,16 +137,23 @@ def test_rank_keys_nulls_first(spark):
         ("None", 1), ("a", 2), ("b", 3)]
 
 
-def test_forward_fill_across_buckets(spark):
+def test_forward_fill_across_ranges(spark):
     rows = [(i, "G" + str(i) if i % 7 == 0 else None) for i in range(1, 60)]
     df = spark.createDataFrame(rows, "line int, g string")
-    out = {r["line"]: r["filled"] for r in forward_fill(df, "g", "line", "filled", n_buckets=6).collect()}
+    out = {r["line"]: r["filled"] for r in forward_fill(df, "g", "line", "filled", n_ranges=6).collect()}
     last = None
     for i, g in rows:
         last = g or last
         assert out[i] == last
 
 
+def test_forward_fill_ranges_hold_equal_shares_of_clustered_lines(spark):
+    lines = [*range(3000), 10**12, 10**15]
+    df = spark.createDataFrame([(i, f"G{i}" if i in (5, 10**12) else None) for i in lines], "line long, g string")
+    out = forward_fill(df, "g", "line", n_ranges=4)
+    assert {r["line"]: r["g"] for r in out.collect()} == {i: None if i < 5 else "G5" if i < 10**12 else f"G{10**12}" for i in lines}
+
+
 def test_collapse_events_fixture(spark):
     df = spark.createDataFrame([("r1", "I1", "Metastasis"), ("r1", "I1", "Death"), ("r3", "I3", "Death"),
                                 ("r3", "I3", "Death"), ("r2", "I2", "Recurrence")], "rid string, k string, t string")
@@ -181,6 +188,14 @@ def test_expand_children_product(spark):
     assert counts == {"p1": 6, "p2": 1, "p3": 1}
 
 
+def test_expand_children_pairs_large_keys_in_blocks(spark):
+    parent = spark.createDataFrame([("big", 1), ("big", 1), ("wide", 2), ("small", 3), ("alone", 4), (None, 5)], "k string, p int")
+    first = spark.createDataFrame([("big", i // 2) for i in range(23)] + [("small", 1), ("zz", 1), (None, 1)], "k string, f int")
+    second = spark.createDataFrame([("big", i) for i in range(17)] + [("wide", i) for i in range(40)] + [("small", 1), (None, 1)], "k string, d int")
+    whole, blocks = (sorted(map(tuple, expand_children(parent, "k", first, second, n).collect()), key=str) for n in (1000, 5))
+    assert blocks == whole and len(whole) == 2 * 23 * 17 + 40 + 3
+
+
 def test_keep_if_in_any_trims_both_sides(spark):
     images = spark.createDataFrame([(1, " I2"), (2, "Z9"), (3, None)], "id long, k string")
     a = spark.createDataFrame([("I2　",)], "k string")
