@@ -1,10 +1,12 @@
-"""Logistic regression for small labelled samples, fitted where the job is planned."""
+"""Logistic regression: on small labelled samples, fitted where the job is planned, or of a few weights on whole tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,28 +68,61 @@ def fit_sparse(x: SparseRows, y: np.ndarray, penalty: float = 1e-4, steps: int =
     return w[:-1], float(w[-1])
 
 
-def fit_dense(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 50) -> np.ndarray:
-    """Fit a few weights and, last, an intercept by damped Newton steps. One class, or no rows: its smoothed share."""
-    share = (y.sum() + 0.5) / (len(y) + 1)
-    start = np.append(np.zeros(x.shape[1]), np.log(share / (1 - share)))
-    if len(np.unique(y)) < 2:
+def _fit(total: Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray], width: int, penalty: float, steps: int) -> np.ndarray:
+    """Fit by damped Newton steps. ``total`` sums what a function of some rows and their labels gives over all rows."""
+    n, ones = total(lambda x, y: np.array([len(y), y.sum()], float))
+    share = (ones + 0.5) / (n + 1)
+    start = np.append(np.zeros(width), np.log(share / (1 - share)))
+    if ones in (0, n):
         return start
-    middle, spread = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-9)
-    x = np.column_stack([(x - middle) / spread, np.ones(len(x))])
+    middle = total(lambda x, y: x.sum(axis=0)) / n
+    spread = np.maximum(np.sqrt(total(lambda x, y: ((x - middle) ** 2).sum(axis=0)) / n), 1e-9)
+
+    def look(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss at ``w``, its slope and its curvature."""
+
+        def part(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            x = np.column_stack([(x - middle) / spread, np.ones(len(x))])
+            p = sigmoid(x @ w)
+            loss = np.logaddexp(0, -(x @ w) * (2 * y - 1)).sum()
+            return np.concatenate([[loss], x.T @ (p - y), ((x.T * (p * (1 - p))) @ x).ravel()])
 
-    def loss(w: np.ndarray) -> float:
-        margin = (x @ w) * (2 * y - 1)
-        return float(np.logaddexp(0, -margin).mean() + penalty * (w @ w) / 2)
+        loss, slope, curve = np.split(total(part) / n, [1, 1 + len(w)])
+        return loss[0] + penalty * (w @ w) / 2, slope + penalty * w, curve.reshape(len(w), -1) + penalty * np.eye(len(w))
 
-    w, best = start, loss(start)
+    w, (best, slope, curve) = start, look(start)
     for _ in range(steps):
-        p = sigmoid(x @ w)
-        slope = x.T @ (p - y) / len(y) + penalty * w
-        move = np.linalg.solve((x.T * (p * (1 - p))) @ x / len(y) + penalty * np.eye(len(w)), slope)
-        while (now := loss(w - move)) > best and np.abs(move).max() > 1e-9:
+        move = np.linalg.solve(curve, slope)
+        while (now := look(w - move))[0] > best and np.abs(move).max() > 1e-9:
             move = move / 2
-        if best - now < 1e-10:
+        if best - now[0] < 1e-10:
             break
-        w, best = w - move, now
+        w, (best, slope, curve) = w - move, now
     weights = w[:-1] / spread
     return np.append(weights, w[-1] - weights @ middle)
+
+
+def fit_dense(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 50) -> np.ndarray:
+    """Fit a few weights and, last, an intercept by damped Newton steps. One class, or no rows: its smoothed share."""
+    return _fit(lambda part: part(x, y), x.shape[1], penalty, steps)
+
+
+def fit_table(rows: DataFrame, penalty: float = 1e-3, steps: int = 50) -> np.ndarray:
+    """Fit like ``fit_dense`` on all ``rows``, whose last column is the label. Tasks return only sums over their rows."""
+
+    def total(part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = None
+            for batch in batches:
+                *x, y = (c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns)
+                found = part(np.column_stack(x), y)
+                sums = found if sums is None else sums + found
+            if sums is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([sums.tolist()], pa.list_(pa.float64()))], ["sums"])
+
+        found = [row[0] for row in rows.mapInArrow(add, "sums array<double>").collect()]
+        return np.sum(found, axis=0) if found else part(np.zeros((0, width)), np.zeros(0))
+
+    width = len(rows.columns) - 1
+    return _fit(total, width, penalty, steps)

@@ -6,8 +6,7 @@ word or pair that neither class has often is then about as likely in both, and s
 score comes from the log-likelihood ratios of its words and pairs, normalised by its length and
 calibrated to a probability.
 
-Words are counted in all labelled text, pairs in a stated number of documents. The counts are exact and stay in Spark
-tables. The most frequent words and pairs are sent to every task; the others that a document has are joined with the table.
+Words and pairs are counted in all labelled text. The counts are exact and stay in Spark tables. The most frequent words and pairs are sent to every task; the others that a document has are joined with the table.
 """
 
 from __future__ import annotations
@@ -20,64 +19,71 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regweave.llm.classify import first_labelled, fit_dense, labelled_sample
+from regweave.llm.classify import first_labelled, fit_table
 from regweave.llm.idfilter import id_cell, id_filter, is_marked, keep_marked, mark_cells
-from regweave.llm.words import Texts, chunks, mix, split_words
+from regweave.llm.words import Texts, chunks, split_words
 from regweave.session import stored
 
 DISCOUNT = 2
 SENT = 1 << 21  # so many words and pairs are sent to every task; results don't depend on it
-PAIRED = 20_000  # pairs of words, which take most of the disk, are learnt from so many labelled documents
 _FILTER_BITS = 1 << 27
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_BEFORE = 28  # so many low bits of a pair's key stand for its first word, the others for its second; 0 in a word's own key
 _TELLING = (1.5, 3.0)  # log-likelihood ratios from which a word or pair stands out
 FIGURES = [f"{unit}_{figure}" for unit in ("word", "pair") for figure in ("mean", "telling", "strong")]
 
 
 def _word_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: its text, its hash, and the hash of the pair with the word before it (0 for a text's first)."""
+    """For each word: its text, its key, and the key of the pair with the word before it (0 for a text's first)."""
     words = split_words(texts, fold=True)
-    text, pairs = words.text, np.zeros(len(words.hashes), np.uint64)
-    pairs[1:] = np.where(text[1:] == text[:-1], mix(words.hashes[:-1] * _PAIR + words.hashes[1:]), np.uint64(0))
-    return text, words.hashes.view(np.int64), pairs.view(np.int64)
+    text, keys = words.text, words.hashes >> np.uint64(_BEFORE) << np.uint64(_BEFORE)
+    pairs = np.zeros(len(keys), np.uint64)
+    before = np.maximum(words.hashes[:-1] >> np.uint64(64 - _BEFORE), np.uint64(1))
+    pairs[1:] = np.where(text[1:] == text[:-1], keys[1:] | before, np.uint64(0))
+    return text, keys.view(np.int64), pairs.view(np.int64)
 
 
-def count_units(docs: DataFrame, labels: DataFrame, paired: int | None = PAIRED) -> DataFrame:
-    """Count the words of all documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks, and frequent pairs of words.
+def _filter_cell(keys: np.ndarray) -> np.ndarray:
+    return (keys ^ (keys.view(np.uint64) >> np.uint64(37)).view(np.int64)) & (_FILTER_BITS - 1)
 
-    Pairs are counted in the first ``paired`` documents by hash of their id, or in all.
-    Returns for each its hash as ``key``, ``is_pair``, ``ordinary`` and ``toxic``. Words also have ``follows``, the number of
-    different words before them, and sums over all pairs that they end: ``pairs_*`` and, of the discounts, ``freed_*``.
-    """
-    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().withColumn("paired", F.lit(True))
-    if paired is not None:
-        first = first_labelled(labels, "toxic", paired).select("_id").distinct()
-        marked = (marked.drop("paired").join(F.broadcast(first), F.col("doc_id") == F.col("_id"), "left")
-                  .select("doc_id", "toxic", F.col("_id").isNotNull().alias("paired")))
+
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Join ``labels`` (``doc_id``, ``toxic``) with the texts of their documents: ``text`` and ``toxic``."""
+    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     wanted = id_filter(marked)
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield keep_marked(batch, wanted.value).select([0, 1])
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (docs.select("doc_id", "text", id_cell("doc_id")).mapInArrow(labelled, f"doc_id {kind}, text string")
+            .join(marked, "doc_id").select("text", "toxic"))
+
+
+def count_units(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Count the words of all documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks, and frequent pairs of words.
+
+    Returns for each its ``key``, a hash, ``is_pair``, ``ordinary`` and ``toxic``. Words also have ``follows``, the number of
+    different words before them, and sums over all pairs that they end: ``pairs_*`` and, of the discounts, ``freed_*``.
+    """
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False)
             for texts in chunks(batch.column(0)):
                 text, words, pairs = _word_pairs(texts)
-                pairs *= batch.column(2).to_numpy(zero_copy_only=False)[texts.first + text]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (pairs, words, toxic[texts.first + text])],
-                                                 ["pair", "word", "toxic"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = (docs.select("doc_id", "text", id_cell("doc_id")).mapInArrow(labelled, f"doc_id {kind}, text string")
-             .join(marked, "doc_id").select("text", "toxic", "paired"))
-    pairs = (texts.mapInArrow(split, "pair long, word long, toxic int").groupBy("pair", "word")
-             .agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")))
-    inside, none, classes = (F.col("pair") != 0).cast("long"), F.lit(0).cast("long"), ("ordinary", "toxic")
+                keys, at, n = np.unique(np.where(pairs == 0, words, pairs), return_inverse=True, return_counts=True)
+                marked = np.bincount(at, toxic[texts.first + text], len(keys)).astype(int)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, n - marked, marked)], ["pair", "ordinary", "toxic"])
+
+    # In key order, the pairs that end in a word are neighbours, so each word is summed in one or a few tasks.
+    pairs = (_labelled_texts(docs, labels).mapInArrow(split, "pair long, ordinary long, toxic long").repartitionByRange("pair")
+             .groupBy("pair").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    own = F.shiftleft(F.shiftright("pair", _BEFORE), _BEFORE)
+    inside, none, classes = (F.col("pair") != own).cast("long"), F.lit(0).cast("long"), ("ordinary", "toxic")
     sums = {"follows": inside} | {f"pairs_{c}": inside * F.col(c) for c in classes}
     sums |= {f"freed_{c}": inside * F.least(F.col(c), F.lit(DISCOUNT)) for c in classes}
-    word = F.struct(F.col("word").alias("key"), F.lit(False).alias("is_pair"), *classes, *[v.alias(k) for k, v in sums.items()])
+    word = F.struct(own.alias("key"), F.lit(False).alias("is_pair"), *classes, *[v.alias(k) for k, v in sums.items()])
     pair = F.struct(F.col("pair").alias("key"), F.lit(True).alias("is_pair"), *classes, *[none.alias(k) for k in sums])
     # Pairs up to the discount are as likely as unknown ones, so only their sums are needed.
     often = (inside == 1) & (F.greatest(*classes) > DISCOUNT)
@@ -102,8 +108,8 @@ def _telling(ratio: np.ndarray) -> list[np.ndarray]:
 class ToxicityModel:
     """Log-likelihood ratios of words and pairs: how much likelier they are in toxic than in ordinary text."""
 
-    def __init__(self, docs: DataFrame, labels: DataFrame, sent: int = SENT, paired: int | None = PAIRED):
-        units = stored(count_units(docs, labels, paired), "units")
+    def __init__(self, docs: DataFrame, labels: DataFrame, sent: int = SENT):
+        units = stored(count_units(docs, labels), "units")
         word = ~F.col("is_pair")
         total = units.filter(word).agg(
             F.count("*").alias("words"), *[F.sum(c).alias(c) for c in units.columns[2:]],
@@ -132,7 +138,7 @@ class ToxicityModel:
         keys, ratios = first["key"].to_numpy(), first["ratio"].to_numpy()
         order = np.argsort(keys)
         self.others = self.ratios.filter(F.col("n") < least) if least else None
-        cells = mark_cells(self.others.select(F.pmod("key", F.lit(_FILTER_BITS)).alias("cell")), _FILTER_BITS) if least else None
+        cells = mark_cells(self.others.select(F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 37)).bitwiseAND(_FILTER_BITS - 1).alias("cell")), _FILTER_BITS) if least else None
         self.unknown = tuple(unknown.tolist())
         self.sent = docs.sparkSession.sparkContext.broadcast(Sent(keys[order], ratios[order], self.unknown, cells))
 
@@ -154,7 +160,7 @@ class ToxicityModel:
                         sums += [np.bincount(text, values, n).astype(float) for values in _telling(ratios)]
                         if known.others is not None:
                             left = np.flatnonzero(~found)
-                            left = left[is_marked(keys[left] & (_FILTER_BITS - 1), known.others)]
+                            left = left[is_marked(_filter_cell(keys[left]), known.others)]
                             rare.append((text[left], keys[left]))
                     owner, keys = (np.concatenate(c) for c in zip(*rare, strict=True)) if rare else (np.zeros(0, int), np.zeros(0, np.int64))
                     bounds = np.searchsorted(np.sort(owner), np.arange(n + 1)).astype(np.int32)
@@ -181,20 +187,20 @@ class ToxicityModel:
             keep, *[((F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))) / size).alias(c) for c in FIGURES])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, calibration: Column, limit: int = 3000, sent: int = SENT,
-                   paired: int | None = PAIRED) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, calibration: Column, limit: int | None = None, sent: int = SENT) -> DataFrame:
     """Score every whole text: ``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
-    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; nothing else is used. Labelled rows
-    where ``calibration`` holds calibrate the score, the first ``limit`` by hash of their id; the words of all others are
-    counted, and the pairs of words of the first ``paired`` (None: all). Null texts are scored as empty ones. Without labelled rows of both kinds all texts get the same score.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; nothing else is used. All labelled rows
+    where ``calibration`` holds calibrate the score, or the first ``limit`` by hash of their id; the words and pairs of all others
+    are counted. Null texts are scored as empty ones. Without labelled rows of both kinds all texts get the same score.
     """
     calibrating, labels = labels.filter(calibration).select("doc_id", "toxic"), labels.select("doc_id", "toxic")
-    chosen = first_labelled(calibrating, "toxic", limit)
-    counted = labels.join(F.broadcast(chosen.select("_id")), F.col("doc_id") == F.col("_id"), "left_anti")
-    model = ToxicityModel(docs, counted, sent, paired)
-    sample = model.figures(labelled_sample(docs, calibrating, "toxic", limit), "label").toPandas()
-    weights = fit_dense(sample[FIGURES].to_numpy(np.float64), sample["label"].to_numpy(np.float64)).tolist()
+    if limit is not None:
+        calibrating = first_labelled(calibrating, "toxic", limit).toDF("doc_id", "toxic")
+    chosen = calibrating.dropna().select(F.col("doc_id").alias("_id"))
+    counted = labels.join(chosen, F.col("doc_id") == F.col("_id"), "left_anti")
+    model = ToxicityModel(docs, counted, sent)
+    weights = fit_table(stored(model.figures(_labelled_texts(docs, calibrating), "toxic").select(*FIGURES, "toxic"), "calibration")).tolist()
     margin = sum((F.col(c) * w for c, w in zip(FIGURES, weights[:-1], strict=True)), F.lit(weights[-1]))
     return (model.figures(docs, "doc_id").select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regweave.llm import fingerprints, jaccard, mixing, packing, pii, quality, tokens, toxicity, urls, warc
+from regweave.llm.classify import fit_dense, fit_table
 from regweave.llm.words import chunks
 from regweave.session import scratch_folder
 
@@ -239,6 +240,22 @@ def test_rows_beyond_the_calibration_limit_are_counted(spark):
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in found]) > 0.95
 
 
+def test_pairs_of_words_are_counted_in_every_labelled_document(spark):
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))
+    pairs = toxicity.count_units(docs, docs).filter("is_pair").collect()
+    assert [(r.ordinary, r.toxic) for r in pairs] == [(10_250, 10_250)]
+
+
+def test_weights_fitted_on_a_table_equal_those_of_arrays(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 2))
+    y = (x[:, 0] + rng.normal(size=600) > 0.3).astype(int)
+    rows = spark.createDataFrame([(*map(float, a), int(b)) for a, b in zip(x, y, strict=True)], "a double, b double, label int")
+    assert np.allclose(fit_table(rows.repartition(3)), fit_dense(x, y), atol=1e-6)
+    assert np.allclose(fit_table(rows.filter("label = 1")), fit_dense(x[y == 1], y[y == 1]))
+    assert np.allclose(fit_table(rows.limit(0)), fit_dense(x[:0], y[:0]))
+
+
 def test_repeated_payloads_become_revisits(spark):
     big, small = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 1000, "short"
     pages = [(1, "u", big), (2, "u", big), (3, "u", big + "y"), (4, None, small), (5, "u", small), (6, "u", None), (9, "u", big)]
