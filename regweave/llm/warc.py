@@ -28,20 +28,23 @@ def _header(name: str, value: Column | str) -> Column:
                     F.lit("\r\n"))
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, file_bytes: int = 1 << 25) -> None:
+def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, file_bytes: int = 1 << 25,
+                   records_per_file: int | None = None) -> None:
     """Write one record for each row of ``pages`` (``page_id``, ``url``, ``html``) to files in the new folder ``path``.
 
     Of rows with equal payloads of at least ``min_bytes`` bytes, the one with the greatest ``page_id`` is a response and
     the others revisit it; rows that repeat the greatest id are all responses. Smaller payloads are all
     responses. A null ``html`` is an empty payload; a null id never keeps a payload that a row with an id has.
-    Other columns are ignored. Files hold about ``file_bytes`` bytes each, by the mean size of a page.
+    Other columns are ignored. Files hold about ``file_bytes`` bytes each, by the mean size of a page, or ``records_per_file`` records.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.octet_length(payload).alias("bytes"), F.sha1(payload).alias("digest"))
     shared = stored(rows.filter(F.col("bytes") >= min_bytes).groupBy("digest")
                     .agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
                     .filter("n > 1 and original is not null").select("digest", "original"), "payloads")
-    mean = rows.agg(F.avg("bytes")).first()[0] or 0
+    if records_per_file is None:
+        mean = rows.agg(F.avg("bytes")).first()[0] or 0
+        records_per_file = max(1, int(file_bytes / (mean + _HEADERS)))
     now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -60,7 +63,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, file_byte
         _header("Content-Length", F.octet_length(http)), F.lit("\r\n"), http)
     (rows.join(shared, "digest", "left")
      .select(F.concat(F.when(revisit, revisit_record).otherwise(response_record), F.lit("\r\n\r")).alias("value"))
-     .write.option("lineSep", "\n").option("maxRecordsPerFile", max(1, int(file_bytes / (mean + _HEADERS)))).text(path))
+     .write.option("lineSep", "\n").option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def parse_records(data: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
