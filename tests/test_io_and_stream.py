@@ -34,6 +34,23 @@ def test_csv_ranges_are_written_in_order(spark):
     shutil.rmtree(out)
 
 
+def test_one_large_csv_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(f"{i:05}", ['plain', 'a\nb', ' "x", ', "", None][i % 5], i / 4 if i % 3 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id string, txt string, d double")
+    write_csv(df, f"{tmp_path}/t", order_by=["id"])
+    limits = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = [spark.conf.get(name) for name in limits]
+    try:
+        for name in limits:
+            spark.conf.set(name, "4000")
+        back = read_csv(spark, f"{tmp_path}/t", df.schema)
+        assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+        assert len({r[0] for r in back.select(F.spark_partition_id()).distinct().collect()}) > 10
+    finally:
+        for name, value in zip(limits, before, strict=True):
+            spark.conf.set(name, value)
+
+
 def test_snapshot_rerun_replaces_only_its_partition(spark):
     out = tempfile.mkdtemp(prefix="regweave-snap-")
     store = SnapshotStore(spark, out)
