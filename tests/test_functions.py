@@ -21,6 +21,12 @@ def test_strip_removes_unicode_white_space_only_at_ends(spark):
     assert one(spark, strip(strip("x")), text) == "a b"
 
 
+def test_strip_removes_white_space_at_one_end(spark):
+    texts = [pad for text in ("No", "é", "x\x7f", "a b") for space in WHITESPACE for pad in (space * 2 + text, text + space)]
+    rows = spark.createDataFrame([(text,) for text in texts], "x string").select("x", strip("x").alias("stripped")).collect()
+    assert len(rows) == len(texts) and all(row.stripped == row.x.strip() for row in rows)
+
+
 def test_round_half_even_matches_ieee_rint(spark):
     rows = spark.createDataFrame([(0.25,), (0.75,), (-0.04,), (None,), (2.35,)], "x double")
     got = [r["y"] for r in rows.select(round_half_even("x").alias("y")).collect()]
