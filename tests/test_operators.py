@@ -130,6 +130,14 @@ def test_number_within_groups(spark):
         ("None", 4, 1), ("None", 5, 2), ("g", 1, 1), ("g", 3, 2), ("h", 2, 1)]
 
 
+def test_numbered_rows_are_not_sorted_again_when_read(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 2), ("a", 2), (None, 3)], "sort_key string, v int")
+    for out in (number_rows(df, ["sort_key"], "n"), rank_keys(df, ["sort_key"], "n")):
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Window" in line and "sort_key" in line]
+    assert [r["n"] for r in number_rows(df, ["sort_key"], "n").orderBy("n").collect()] == [1, 2, 3, 4]
+
+
 def test_rank_keys_nulls_first(spark):
     df = spark.createDataFrame([("b",), (None,), ("a",), ("b",)], "k string")
     ranked = rank_keys(df, ["k"])
