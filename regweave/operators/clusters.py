@@ -14,11 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from regweave.session import checkpoint_root
+from regweave.session import checkpoint_root, stored
 
 MAX_ROUNDS = 64
 
 
+def shared_value_links(rows: DataFrame) -> DataFrame:
+    """Edges ``(u, v)`` that connect all nodes with the same value, from rows of ``node`` and ``value``.
+
+    Each node is linked to the least node with that value. A value that only one node has gives no edge, so rows that
+    share nothing cost no rounds. Nulls are never shared.
+    """
+    rows = rows.filter(F.col("node").isNotNull() & F.col("value").isNotNull()).distinct()
+    shared = rows.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1").select("value")
+    # Only shared values are sorted for their least node.
+    rows = stored(rows.join(shared, "value", "left_semi"), "shared-values")
+    least = rows.groupBy("value").agg(F.min("node").alias("v"))
+    return rows.join(least, "value").filter("node != v").select(F.col("node").alias("u"), "v").distinct()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from regweave.operators.clusters import connected_components
+from regweave.operators.clusters import connected_components, shared_value_links
 from regweave.operators.columns import conform, rename_columns, select_listed, stack, strip_all
 from regweave.operators.dictionary import Field, TableSpec
 from regweave.operators.events import collapse_events, flag_repeated
@@ -296,3 +296,9 @@ def test_number_rows_orders_timestamp_and_date_keys_across_buckets(spark):
     ordered = [(r["t"], r["d"]) for r in sorted(out.collect(), key=lambda r: r["n"])]
     expected = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or base), r[1]))
     assert ordered == expected and sorted(r["n"] for r in out.collect()) == list(range(1, 121))
+
+
+def test_only_shared_values_link_nodes(spark):
+    rows = [("a", "x"), ("b", "x"), ("c", "x"), ("c", "x"), ("c", "y"), ("d", "y"), ("e", "alone"), ("f", None), ("g", None)]
+    links = shared_value_links(spark.createDataFrame(rows, "node string, value string"))
+    assert sorted(tuple(r) for r in links.collect()) == [("b", "a"), ("c", "a"), ("d", "c")]
